@@ -152,7 +152,7 @@ def _fold_rmse(point: GridPoint, design: DataFrame, fold: int, encoding: Encodin
 
 def cross_validation_folds(spark: SparkSession, design: DataFrame, points: list[GridPoint],
                            folds: int = 10, encoding: Encoding | None = None,
-                           parallelism: int = 4) -> DataFrame:
+                           parallelism: int = 8) -> DataFrame:
     """Held-out RMSE of every grid point on every fold:
     (grid_id, fold, train_rows, heldout_rows, rmse)."""
     total = design.count()
@@ -180,7 +180,7 @@ def choose_best(points: list[GridPoint], summary_rows: list) -> GridPoint:
 
 
 def tune(spark: SparkSession, design: DataFrame, points: list[GridPoint], folds: int = 10,
-         encoding: Encoding | None = None, parallelism: int = 4):
+         encoding: Encoding | None = None, parallelism: int = 8):
     """Cross-validate ``points`` on ``design`` and refit the winner on all its rows.
 
     Returns (best point, refitted model, fold metrics DataFrame)."""

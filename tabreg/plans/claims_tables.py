@@ -279,3 +279,55 @@ def scoring_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None =
     target = out_dir or f"{run_dir(spark, 'scoring_quarantine')}/quarantine"
     flagged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def check_claim_schema(labeled: DataFrame, scoring: DataFrame, roles: ColumnRoles) -> None:
+    """Fail, naming the column, when the target is missing from the labeled table,
+    a feature is missing from either table, or the scoring table holds the target."""
+    if roles.label not in labeled.columns:
+        raise ValueError(f"target column '{roles.label}' is missing from the labeled table")
+    if roles.label in scoring.columns:
+        raise ValueError(f"scoring table holds the target column '{roles.label}'")
+    for name, df in (("labeled", labeled), ("scoring", scoring)):
+        missing = [c for c in [roles.key] + roles.features if c not in df.columns]
+        if missing:
+            raise ValueError(f"{name} table lacks columns {missing}")
+
+
+def claims_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read both tables with the declared schema, validate them, persist them for
+    the later steps and report their sizes."""
+    from pyspark import StorageLevel
+
+    roles = read_roles(spark, base_dir)
+    raw_lab, raw_sco = read_table(spark, base_dir, LABELED), read_table(spark, base_dir, SCORING)
+    check_claim_schema(raw_lab, raw_sco, roles)
+    lab = spark.read.schema(declared_schema(roles, raw_lab.columns)).parquet(f"{base_dir}/{LABELED}.parquet")
+    sco = spark.read.schema(declared_schema(roles, raw_sco.columns, with_label=False)) \
+        .parquet(f"{base_dir}/{SCORING}.parquet")
+    parts = []
+    for name, df in ((LABELED, lab), (SCORING, sco)):
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(roles.key).isNull()).alias("null_ids"))
+                     .select(F.lit(name).alias("table_name"), "rows", F.lit(len(df.columns)).alias("columns"),
+                             "null_ids"))
+    return parts[0].unionByName(parts[1])
+
+
+def claims_prepare_training_set(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                seed: int = 12345, validation: float = 0.25) -> DataFrame:
+    """Rename the target to label, drop unusable rows, split by key hash and write
+    the train and validation tables; report the size of each set."""
+    lab, _, roles = load(spark, base_dir)
+    out = out_dir or run_dir(spark, "claims_prepare_training_set")
+    renamed = prepare.rename_label(lab, roles.label)
+    kept = prepare.drop_unusable(renamed, roles, prepare.LABEL)
+    with_split = kept.withColumn("_split", prepare.split_column(roles.key, seed, validation))
+    with_split.write.mode("overwrite").partitionBy("_split").parquet(f"{out}/training_sets")
+    written = spark.read.parquet(f"{out}/training_sets")
+    sizes = written.groupBy(F.col("_split").alias("set_name")).agg(F.count(F.lit(1)).alias("rows"))
+    report = prepare.drop_report(lab, roles)
+    totals = report.select(F.inline(F.array(
+        F.struct(F.lit("all").alias("set_name"), F.col("rows_in").alias("rows")),
+        F.struct(F.lit("dropped").alias("set_name"), F.col("rows_removed").alias("rows")))))
+    return totals.unionByName(sizes)
