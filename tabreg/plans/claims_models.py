@@ -98,8 +98,11 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fold_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = prepare(spark, base_dir)
-    return p.design.select(p.roles.key, "fold")
+    """Fold of every clean labeled row, from the hash of its id and the seed."""
+    from tabreg.operators.prepare import clean_condition, fold_column
+
+    lab, _, roles = load(spark, base_dir)
+    return lab.where(clean_condition(lab, roles)).select(roles.key, fold_column(roles.key, M.SEED, FOLDS).alias("fold"))
 
 
 def feature_vector_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -183,10 +186,39 @@ def model_reload_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Tuning ---------------------------------------------------------------------------------------
 
+_FOLD_RESULTS: dict = {}
+
+
+def _input_fingerprint(spark: SparkSession, base_dir: str) -> tuple:
+    """(name, size, modification time) of the claim table files: a change to the
+    inputs changes the fingerprint."""
+    out = []
+    for table in ("claims_labeled", "claims_scoring"):
+        hpath = spark._jvm.org.apache.hadoop.fs.Path(f"{base_dir}/{table}.parquet")
+        fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        for st in fs.listStatus(hpath):
+            out.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def _cv(spark: SparkSession, base_dir: str, kind: str | None) -> tuple[Prepared, list, DataFrame]:
+    """Fold metrics of the tuning grid points of ``kind`` (all kinds when None).
+
+    Fold results are kept per session, grid point and input fingerprint, so the
+    tuning reports of one session fit every (point, fold) pair once."""
     p = prepare(spark, base_dir)
     points = M.grid_points(read_table(spark, base_dir, "tuning_grid"), kind)
-    fm = M.cross_validation_folds(spark, p.design, points, FOLDS, p.encoding)
+    prefix = (spark.sparkContext.applicationId, _input_fingerprint(spark, base_dir), FOLDS)
+    def key(q: M.GridPoint) -> tuple:
+        return prefix, q.grid_id, q.model, tuple(sorted(q.params.items()))
+
+    missing = [q for q in points if key(q) not in _FOLD_RESULTS]
+    if missing:
+        fresh = M.cross_validation_folds(spark, p.design, missing, FOLDS, p.encoding).collect()
+        for q in missing:
+            _FOLD_RESULTS[key(q)] = [tuple(r) for r in fresh if r["grid_id"] == q.grid_id]
+    rows = [r for q in points for r in _FOLD_RESULTS[key(q)]]
+    fm = spark.createDataFrame(rows, "grid_id bigint, fold int, train_rows bigint, heldout_rows bigint, rmse double")
     return p, points, fm
 
 
