@@ -74,7 +74,7 @@ def grid_points(grid: DataFrame, model: str | None = None) -> list[GridPoint]:
     return points
 
 
-def reference_point(model: str) -> GridPoint:
+def default_point(model: str) -> GridPoint:
     return GridPoint(0, model, dict(LINEAR_DEFAULTS if model == "linear" else GBT_DEFAULTS))
 
 

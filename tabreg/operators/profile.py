@@ -88,11 +88,11 @@ def label_profile(df: DataFrame, label: str) -> DataFrame:
         F.min(y).alias("min_loss"), F.max(y).alias("max_loss"), F.avg(y).alias("mean_loss"),
         F.stddev_pop(y).alias("stddev_pop_loss"), F.count(y).alias("_n"),
     )
+    n = df.where(y.isNotNull()).count()
     dist = df.where(y.isNotNull()).groupBy(y.alias("v")).agg(F.count(F.lit(1)).alias("c"))
     cum = running_position(dist, [], [F.col("v").asc()], weight=F.col("c"), out="cum")
-    median = (cum.crossJoin(F.broadcast(summary.select("_n")))
-              .where(F.col("cum") * 2 >= F.col("_n")).agg(F.min("v").alias("median_loss")))
-    return summary.crossJoin(median).drop("_n")
+    median = cum.where(F.col("cum") * 2 >= F.lit(n)).agg(F.min("v")).first()[0]
+    return summary.drop("_n").withColumn("median_loss", F.lit(median).cast("double"))
 
 
 def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:

@@ -67,8 +67,8 @@ def _train(p: Prepared) -> DataFrame:
     return p.design.where(F.col("split") == "train")
 
 
-def fit_reference(p: Prepared, model: str, rows: DataFrame | None = None):
-    point = M.reference_point(model)
+def fit_default(p: Prepared, model: str, rows: DataFrame | None = None):
+    point = M.default_point(model)
     return M.fit_point(point, p.design if rows is None else rows, p.encoding)
 
 
@@ -119,9 +119,9 @@ def feature_vector_export(spark: SparkSession, base_dir: str, out_dir: str | Non
 # Fits -----------------------------------------------------------------------------------------
 
 def linear_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Coefficients of the reference elastic net on all clean labeled rows."""
+    """Coefficients of the default elastic net on all clean labeled rows."""
     p = prepare(spark, base_dir)
-    fitted = fit_reference(p, "linear")
+    fitted = fit_default(p, "linear")
     names = p.roles.encoded_features
     rows = [(n, float(c)) for n, c in zip(names, fitted.coefficients.toArray())]
     rows.append(("(intercept)", float(fitted.intercept)))
@@ -131,7 +131,7 @@ def linear_regression(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gbt_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     p = prepare(spark, base_dir)
-    fitted = fit_reference(p, "gbt")
+    fitted = fit_default(p, "gbt")
     return fitted.transform(p.design).select(p.roles.key, "prediction")
 
 
@@ -148,22 +148,23 @@ def importance_table(spark: SparkSession, p: Prepared, fitted) -> DataFrame:
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     p = prepare(spark, base_dir)
-    out = importance_table(spark, p, fit_reference(p, "gbt"))
+    out = importance_table(spark, p, fit_default(p, "gbt"))
     p.release()
     return out
 
 
 def top_feature_importances(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     imp = feature_importance(spark, base_dir)
+    # At most k rows reach this window.
     w = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (imp.where(F.col("rank") <= k)
             .select("rank", "feature_name", "importance", F.sum("importance").over(w).alias("cumulative")))
 
 
 def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predicted loss of every open claim under the reference linear model."""
+    """Predicted loss of every open claim under the default linear model."""
     p = prepare(spark, base_dir)
-    model = pipeline(p, fit_reference(p, "linear"))
+    model = pipeline(p, fit_default(p, "linear"))
     out = score(p, model)
     log.info("open claims scored null: %d", out.where(F.col("loss").isNull()).count())
     return out
@@ -171,7 +172,7 @@ def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def model_reload_check(spark: SparkSession, base_dir: str) -> DataFrame:
     p = prepare(spark, base_dir)
-    model = pipeline(p, fit_reference(p, "linear"))
+    model = pipeline(p, fit_default(p, "linear"))
     path = f"{run_dir(spark, 'model_reload_check')}/model"
     model.write().save(path)
     again = PipelineModel.load(path)
@@ -259,8 +260,8 @@ def best_model(spark: SparkSession, base_dir: str) -> DataFrame:
 # Whole jobs -----------------------------------------------------------------------------------
 
 def _tuned(spark: SparkSession, p: Prepared, kind: str, folds: int = FOLDS):
-    """Cross-validate the reference point of ``kind`` on train and refit it there."""
-    point = M.reference_point(kind)
+    """Cross-validate the default point of ``kind`` on train and refit it there."""
+    point = M.default_point(kind)
     return M.tune(spark, _train(p), [point], folds, p.encoding)
 
 
@@ -321,7 +322,7 @@ def claims_gbt_job(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 
 def claims_fit_without_cv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Both models fitted once on train with the reference settings."""
+    """Both models fitted once on train with the default settings."""
     out = out_dir or run_dir(spark, "claims_fit_without_cv")
     p = prepare(spark, base_dir)
     parts = []
@@ -349,7 +350,7 @@ def claims_job_labeled_dictionary(spark: SparkSession, base_dir: str, out_dir: s
 def _job_models(spark: SparkSession, p: Prepared) -> dict[str, PipelineModel]:
     """Both models as the whole job fits them: the one-point grids choose their
     only point, so the cross-validated refit on train is the direct fit on train."""
-    return {kind: pipeline(p, fit_reference(p, kind, _train(p))) for kind in ("linear", "gbt")}
+    return {kind: pipeline(p, fit_default(p, kind, _train(p))) for kind in ("linear", "gbt")}
 
 
 def prediction_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -367,7 +368,7 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     p = prepare(spark, base_dir)
     parts = []
     for kind in ("linear", "gbt"):
-        fitted = fit_reference(p, kind, _train(p))
+        fitted = fit_default(p, kind, _train(p))
         m = regression_metrics(fitted.transform(p.design.where(F.col("split") == "validation")),
                                LABEL, "prediction")
         parts.append(m.select(F.lit(kind).alias("model"), F.col("rows").alias("validation_rows"),
@@ -380,7 +381,7 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def prediction_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
     p = prepare(spark, base_dir)
-    fitted = fit_reference(p, "linear", _train(p))
+    fitted = fit_default(p, "linear", _train(p))
     val = fitted.transform(p.design.where(F.col("split") == "validation"))
     return val.select(p.roles.key, F.col(LABEL).alias("loss"), "prediction",
                       (F.col(LABEL) - F.col("prediction")).alias("residual"))
@@ -389,11 +390,12 @@ def prediction_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_residuals(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     """The k worst-priced validation claims under the boosted trees (a top-k report)."""
     p = prepare(spark, base_dir)
-    fitted = fit_reference(p, "gbt", _train(p))
+    fitted = fit_default(p, "gbt", _train(p))
     val = fitted.transform(p.design.where(F.col("split") == "validation")).select(
         p.roles.key, F.col(LABEL).alias("loss"), "prediction",
         F.abs(F.col(LABEL) - F.col("prediction")).alias("abs_residual"))
     top = val.orderBy(F.col("abs_residual").desc(), p.roles.key, "prediction").limit(k)
+    # The window ranks the k rows kept by the distributed top-k.
     w = Window.orderBy(F.col("abs_residual").desc(), p.roles.key, "prediction")
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -413,8 +415,10 @@ def regression_metrics_swapped(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reference_metric_parity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The five figures the original job logs for each model and split, with label
-    and prediction in the roles that job gave them (swapped evaluator arguments)."""
+    """The five figures a job logs when it hands its evaluator label and prediction
+    in each other's places, for each model and split: mse, rmse and mae as usual,
+    r2 against the spread of the predictions and explained variance of the labels
+    around the mean prediction."""
     p = prepare(spark, base_dir)
     parts = []
     for kind, model in _job_models(spark, p).items():
@@ -427,11 +431,11 @@ def reference_metric_parity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gbt_deep_tree_structure(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every node of the reference boosted trees fitted on train: tree, its weight,
+    """Every node of the default boosted trees fitted on train: tree, its weight,
     node id, split feature (by name), threshold or left categories, prediction,
     gain and impurity. Read from the saved model's node table."""
     p = prepare(spark, base_dir)
-    fitted = fit_reference(p, "gbt", _train(p))
+    fitted = fit_default(p, "gbt", _train(p))
     path = f"{run_dir(spark, 'gbt_deep_tree_structure')}/gbt"
     fitted.write().save(path)
     nodes = spark.read.parquet(f"{path}/data")
@@ -465,7 +469,7 @@ def _settings(kind: str) -> dict:
 def fit_or_load_model(spark: SparkSession, p: Prepared, path: str, kind: str, data_version: str,
                       rows: DataFrame) -> tuple[PipelineModel, bool]:
     return persistence.fit_or_load(spark, path, _settings(kind), p.roles.encoded_features, data_version,
-                                   lambda: pipeline(p, fit_reference(p, kind, rows)))
+                                   lambda: pipeline(p, fit_default(p, kind, rows)))
 
 
 def fit_or_load(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
@@ -485,10 +489,18 @@ def claims_model_refresh(spark: SparkSession, base_dir: str, model_path: str | N
                          data_version: str | None = None, kind: str = "linear") -> DataFrame:
     """Reuse a saved model whose manifest matches data version, settings and
     features; otherwise refit on train, save, write the manifest last. Scores open
-    claims."""
+    claims. The default data version is the fingerprint of the input files, and
+    the default model folder is fixed per model kind under the shared folder, so a
+    second run over unchanged tables loads instead of fitting."""
+    import hashlib
+    import json
+
+    from tabreg.sources.tables import shared_dir
+
     p = prepare(spark, base_dir)
-    path = model_path or f"{run_dir(spark, 'claims_model_refresh')}/{kind}"
-    version = data_version or base_dir
+    version = data_version or json.dumps(_input_fingerprint(spark, base_dir))
+    tag = hashlib.sha256(base_dir.encode()).hexdigest()[:16]
+    path = model_path or f"{shared_dir(spark)}/claims_model_refresh/{kind}-{tag}"
     model, _ = fit_or_load_model(spark, p, path, kind, version, _train(p))
     return score(p, model)
 
@@ -497,7 +509,7 @@ def claims_prediction_export(spark: SparkSession, base_dir: str, out_dir: str |
                              single_file: bool = True) -> DataFrame:
     """Write predicted loss per open claim as header CSV ('id,loss') and read it back."""
     p = prepare(spark, base_dir)
-    model = pipeline(p, fit_reference(p, "linear", _train(p)))
+    model = pipeline(p, fit_default(p, "linear", _train(p)))
     target = out_dir or f"{run_dir(spark, 'claims_prediction_export')}/linear"
     preds = score(p, model)
     csv.write_csv(preds, target, single_file=single_file)
@@ -509,7 +521,7 @@ def prediction_table_upsert(spark: SparkSession, base_dir: str, table_dir: str |
     from tabreg.operators.prices import merge_prices, read_prices
 
     p = prepare(spark, base_dir)
-    model = pipeline(p, fit_reference(p, "linear", _train(p)))
+    model = pipeline(p, fit_default(p, "linear", _train(p)))
     table = table_dir or f"{run_dir(spark, 'prediction_table_upsert')}/prices"
     merge_prices(spark, table, score(p, model), p.labeled.select(p.roles.key), p.roles.key)
     merge_prices(spark, table, score(p, model), p.labeled.select(p.roles.key), p.roles.key)

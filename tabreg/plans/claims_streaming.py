@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.plans.claims_models import fit_reference, pipeline, prepare
+from tabreg.plans.claims_models import fit_default, pipeline, prepare
 from tabreg.plans.claims_tables import LABELED, SCORING, load
 from tabreg.sources.tables import run_dir
 from tabreg.streaming import claims_streams as S
@@ -41,7 +41,7 @@ def claims_scoring_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
     p = prepare(spark, base_dir)
     from tabreg.plans.claims_models import _train
 
-    model = pipeline(p, fit_reference(p, kind, _train(p)))
+    model = pipeline(p, fit_default(p, kind, _train(p)))
     out = out_dir or run_dir(spark, "claims_scoring_stream")
     for _ in range(2):
         S.score_stream(_stream(spark, base_dir, SCORING, p.scoring.schema), model, p.roles,

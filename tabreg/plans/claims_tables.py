@@ -132,6 +132,8 @@ def csv_scan(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     target = out_dir or f"{run_dir(spark, 'csv_scan')}/claims_labeled_csv"
     csv.write_csv(lab, target)
     back = csv.read_csv(spark, target, declared_schema(roles, lab.columns))
+    # The read-back table stays available to later steps of the session.
+    back.persist()
     return column_profile(back)
 
 
@@ -196,10 +198,10 @@ def row_counts(spark: SparkSession, base_dir: str, seed: int = 12345, validation
     c = lab.agg(F.count(F.lit(1)).alias("labeled"), F.count_if(~keep).alias("removed"),
                 F.count_if(keep & (split == "train")).alias("train"),
                 F.count_if(keep & (split == "validation")).alias("validation"))
-    s = sco.agg(F.count(F.lit(1)).alias("scoring"))
-    wide = c.crossJoin(s)
-    return wide.select(F.inline(F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).alias("rows"))
-                                          for n in ["labeled", "scoring", "removed", "train", "validation"]])))
+    s = sco.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("scoring").alias("name"), "rows")
+    labeled = c.select(F.inline(F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).alias("rows"))
+                                          for n in ["labeled", "removed", "train", "validation"]])))
+    return labeled.unionByName(s)
 
 
 def string_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -322,10 +324,11 @@ def claims_prepare_training_set(spark: SparkSession, base_dir: str, out_dir: str
     out = out_dir or run_dir(spark, "claims_prepare_training_set")
     renamed = prepare.rename_label(lab, roles.label)
     kept = prepare.drop_unusable(renamed, roles, prepare.LABEL)
-    with_split = kept.withColumn("_split", prepare.split_column(roles.key, seed, validation))
-    with_split.write.mode("overwrite").partitionBy("_split").parquet(f"{out}/training_sets")
+    # One pass writes both sets; each lands in its own folder (set_name=train, set_name=validation).
+    with_split = kept.withColumn("set_name", prepare.split_column(roles.key, seed, validation))
+    with_split.write.mode("overwrite").partitionBy("set_name").parquet(f"{out}/training_sets")
     written = spark.read.parquet(f"{out}/training_sets")
-    sizes = written.groupBy(F.col("_split").alias("set_name")).agg(F.count(F.lit(1)).alias("rows"))
+    sizes = written.groupBy("set_name").agg(F.count(F.lit(1)).alias("rows"))
     report = prepare.drop_report(lab, roles)
     totals = report.select(F.inline(F.array(
         F.struct(F.lit("all").alias("set_name"), F.col("rows_in").alias("rows")),

@@ -15,7 +15,7 @@ from tabreg.sources import csv
 from wide_fixture import EXCLUDED, wide_table
 
 # Five made-up labeled and five made-up scoring rows with the value patterns of a
-# small reference input: a basic column, a value seen only when scoring, a
+# small sample input: a basic column, a value seen only when scoring, a
 # constant column, a 5:5 tie and an excluded column of mixed lengths.
 LABELED = [(1, "A", "B", "A", "B", "BU", 0.1, 939.85), (2, "A", "B", "A", "A", "BI", 0.2, 1500.0),
            (5, "A", "B", "A", "A", "AB", 0.3, 2000.5), (10, "B", "B", "A", "B", "BI", 0.4, 3005.09),
@@ -81,12 +81,14 @@ def test_string_profile_of_small_table(small, spark):
     assert tuple(empty[0]) == (None, 0, 0, 0, "cat1")
 
 
-def test_running_position_matches_pandas(spark):
+@pytest.mark.parametrize("window_limit", [10, 1_000_000], ids=["distributed", "window"])
+def test_running_position_matches_pandas(spark, window_limit):
     # Made-up groups with ties and one group far larger than the others.
     data = [("g1", i % 7, f"v{i}") for i in range(400)] + [("g2", i % 3, f"w{i}") for i in range(25)] + \
            [("g3", 5, "only")]
     df = spark.createDataFrame(data, "g string, f int, v string").repartition(5)
-    got = running_position(df, ["g"], [F.col("f").desc(), F.col("v").asc()], out="pos", num_partitions=4)
+    got = running_position(df, ["g"], [F.col("f").desc(), F.col("v").asc()], out="pos", num_partitions=4,
+                           max_window_group_rows=window_limit)
     pdf = pd.DataFrame(data, columns=["g", "f", "v"]).sort_values(["g", "f", "v"], ascending=[True, False, True])
     pdf["pos"] = pdf.groupby("g").cumcount() + 1
     want = {(r.g, r.v): r.pos for r in pdf.itertuples()}
@@ -176,7 +178,7 @@ def test_linear_model_matches_numpy_least_squares(wide):
 
 def test_scoring_keeps_every_row_and_nulls_unscorable(spark, wide):
     lab, sco, roles, enc, design = wide
-    model = M.scoring_pipeline(enc, M.fit_point(M.reference_point("linear"), design, enc))
+    model = M.scoring_pipeline(enc, M.fit_point(M.default_point("linear"), design, enc))
     dirty = sco.withColumn("cont3", F.when(F.col("id") % 10 == 0, F.lit(None)).otherwise(F.col("cont3")))
     out = M.predict(model, dirty, roles, output="loss").select("id", "loss")
     assert out.count() == sco.count()
@@ -190,7 +192,7 @@ def test_fit_or_load_reuses_only_matching_models(spark, wide, tmp_path):
 
     def fit():
         calls.append(1)
-        return M.scoring_pipeline(enc, M.fit_point(M.reference_point("linear"), design, enc))
+        return M.scoring_pipeline(enc, M.fit_point(M.default_point("linear"), design, enc))
 
     path = str(tmp_path / "model")
     m1, loaded1 = persistence.fit_or_load(spark, path, {"a": 1}, roles.encoded_features, "v1", fit)
