@@ -60,7 +60,7 @@ def make_estimator(model: str, params: dict):
                             maxIter=int(p["max_iter"]), maxDepth=int(p["max_depth"]),
                             maxBins=int(p["max_bins"]), stepSize=float(p["step_size"]),
                             lossType="squared", subsamplingRate=1.0, featureSubsetStrategy="all",
-                            cacheNodeIds=True, seed=SEED)
+                            cacheNodeIds=False, seed=SEED)
     raise ValueError(f"unknown model kind '{model}'")
 
 

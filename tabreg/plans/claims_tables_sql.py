@@ -220,3 +220,19 @@ SELECT id, CASE WHEN NOT ({_FEATURES_OK}) THEN 'null_feature'
                 ELSE 'unseen_category' END AS reason
 FROM s WHERE NOT ({_FEATURES_OK}) OR NOT ({_CONT_NOT_NAN}) OR rid IN (SELECT rid FROM unseen)
 """
+
+SCHEMA_COMPARE_SQL = """
+WITH t AS (SELECT table_name, column_name, ordinal_position AS pos,
+                  CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string'
+                                 WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int'
+                                 ELSE lower(data_type) END AS type_name
+           FROM information_schema.columns WHERE table_name IN ('claims_labeled', 'claims_scoring')),
+l AS (SELECT * FROM t WHERE table_name = 'claims_labeled'),
+s AS (SELECT * FROM t WHERE table_name = 'claims_scoring')
+SELECT coalesce(l.column_name, s.column_name) AS column_name, l.type_name AS labeled_type,
+       s.type_name AS scoring_type,
+       coalesce(l.type_name = s.type_name, false) AS same_type,
+       coalesce(l.column_name, s.column_name) = 'loss' AND l.column_name IS NOT NULL
+           AND s.column_name IS NULL AS expected_missing
+FROM l FULL JOIN s ON l.column_name = s.column_name
+"""

@@ -33,6 +33,8 @@ PAIRS = [
     ("csv_sink", sql.CSV_SINK_SQL),
     ("csv_scan", sql.CSV_SCAN_SQL),
     ("scoring_quarantine", sql.SCORING_QUARANTINE_SQL),
+    ("schema_compare", sql.SCHEMA_COMPARE_SQL),
+    ("claims_ingest", sql.CLAIMS_INGEST_SQL),
 ]
 
 
