@@ -334,3 +334,12 @@ def claims_prepare_training_set(spark: SparkSession, base_dir: str, out_dir: str
         F.struct(F.lit("all").alias("set_name"), F.col("rows_in").alias("rows")),
         F.struct(F.lit("dropped").alias("set_name"), F.col("rows_removed").alias("rows")))))
     return totals.unionByName(sizes)
+
+
+def feature_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Population stability of every model feature between labeled and open claims:
+    categorical features by value, continuous ones by the labeled deciles."""
+    from tabreg.operators.drift import drift_report
+
+    lab, sco, roles = load(spark, base_dir)
+    return drift_report(lab, sco, roles.categorical_features, roles.continuous_features)

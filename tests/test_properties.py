@@ -238,3 +238,20 @@ def test_dedupe_is_idempotent(spark, sf_dir, tmp_path):
     written = spark.read.parquet(out)
     assert kept == written.count()
     assert written.dropDuplicates().count() == written.count()
+
+
+def test_drift_matches_brute_force(spark):
+    import math
+
+    from tabreg.operators.drift import FLOOR, drift_report
+
+    # Made-up tables: one categorical column that shifts, one continuous column with a NaN.
+    ref = spark.createDataFrame([("A", 0.1), ("A", 0.2), ("B", 0.3), (None, float("nan")), ("A", 0.5)],
+                                "c string, x double")
+    new = spark.createDataFrame([("B", 0.1), ("B", 0.9), ("C", 0.95), ("A", None)], "c string, x double")
+    got = {r["feature_name"]: r for r in drift_report(ref, new, ["c"], ["x"]).collect()}
+    r = {"A": 3 / 5, "B": 1 / 5, "null": 1 / 5, "C": 0.0}
+    n = {"A": 1 / 4, "B": 2 / 4, "null": 0.0, "C": 1 / 4}
+    want = sum((max(n[k], FLOOR) - max(r[k], FLOOR)) * math.log(max(n[k], FLOOR) / max(r[k], FLOOR)) for k in r)
+    assert abs(got["c"]["psi"] - want) < 1e-12 and got["c"]["bins"] == 4
+    assert got["x"]["psi"] >= 0 and got["x"]["kind"] == "continuous"
