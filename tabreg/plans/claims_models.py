@@ -526,3 +526,19 @@ def prediction_table_upsert(spark: SparkSession, base_dir: str, table_dir: str |
     merge_prices(spark, table, score(p, model), p.labeled.select(p.roles.key), p.roles.key)
     merge_prices(spark, table, score(p, model), p.labeled.select(p.roles.key), p.roles.key)
     return read_prices(spark, table)
+
+
+def calibration_by_decile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean predicted against mean settled loss per decile of prediction on the
+    validation rows, for both models fitted on train with the default settings:
+    where a model over- or under-prices."""
+    from tabreg.functions.metrics import calibration_table
+
+    p = prepare(spark, base_dir)
+    val = p.design.where(F.col("split") == "validation")
+    parts = []
+    for kind in ("linear", "gbt"):
+        fitted = fit_default(p, kind, _train(p))
+        table = calibration_table(fitted.transform(val), LABEL, "prediction")
+        parts.append(table.select(F.lit(kind).alias("model"), "*"))
+    return parts[0].unionByName(parts[1])

@@ -255,3 +255,22 @@ def test_drift_matches_brute_force(spark):
     want = sum((max(n[k], FLOOR) - max(r[k], FLOOR)) * math.log(max(n[k], FLOOR) / max(r[k], FLOOR)) for k in r)
     assert abs(got["c"]["psi"] - want) < 1e-12 and got["c"]["bins"] == 4
     assert got["x"]["psi"] >= 0 and got["x"]["kind"] == "continuous"
+
+
+def test_calibration_matches_brute_force(spark):
+    import numpy as np
+
+    from tabreg.functions.metrics import calibration_table
+
+    # Made-up predictions and labels with ties and one null prediction.
+    rows = [(float(i % 37), float(i % 37) * 1.5 + (i % 5)) for i in range(500)] + [(None, 3.0)]
+    df = spark.createDataFrame(rows, "prediction double, label double")
+    got = {r["decile"]: r for r in calibration_table(df, buckets=4).collect()}
+    cuts = sorted(set(df.agg(F.percentile_approx("prediction", [0.25, 0.5, 0.75], 10000)).first()[0]))
+    p = np.array([r[0] for r in rows[:-1]])
+    y = np.array([r[1] for r in rows[:-1]])
+    b = 1 + sum((p > c).astype(int) for c in cuts)
+    assert sum(r["rows"] for r in got.values()) == 500
+    for k, r in got.items():
+        assert r["rows"] == int((b == k).sum())
+        assert abs(r["mean_loss"] - y[b == k].mean()) < 1e-9
