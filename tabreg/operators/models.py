@@ -134,6 +134,8 @@ def check_tree_bins(encoding: Encoding, max_bins: int) -> None:
 
 
 def fit_point(point: GridPoint, rows: DataFrame, encoding: Encoding | None = None):
+    if rows.isEmpty():
+        raise ValueError("no usable training rows: every labeled row has a null or NaN in the label or a feature")
     if point.model == "gbt" and encoding is not None:
         check_tree_bins(encoding, int(point.params.get("max_bins", GBT_DEFAULTS["max_bins"])))
     return point.estimator().fit(rows)

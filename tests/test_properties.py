@@ -274,3 +274,9 @@ def test_calibration_matches_brute_force(spark):
     for k, r in got.items():
         assert r["rows"] == int((b == k).sum())
         assert abs(r["mean_loss"] - y[b == k].mean()) < 1e-9
+
+
+def test_fit_without_usable_rows_fails_clearly(spark, wide):
+    _, _, _, enc, design = wide
+    with pytest.raises(ValueError, match="no usable training rows"):
+        M.fit_point(M.default_point("linear"), design.limit(0), enc)
