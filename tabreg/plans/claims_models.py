@@ -44,21 +44,43 @@ class Prepared:
         self.design.unpersist()
 
 
+def _input_fingerprint(spark: SparkSession, base_dir: str) -> tuple:
+    """(name, size, modification time) of the claim table files: a change to the
+    inputs changes the fingerprint."""
+    out = []
+    for table in ("claims_labeled", "claims_scoring"):
+        hpath = spark._jvm.org.apache.hadoop.fs.Path(f"{base_dir}/{table}.parquet")
+        fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        for st in fs.listStatus(hpath):
+            out.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
+_ENCODINGS: dict = {}
+
+
 def prepare(spark: SparkSession, base_dir: str, labeled_only_dictionary: bool = False) -> Prepared:
     """Dictionary, indexer and persisted design table for the model jobs.
 
     With ``labeled_only_dictionary`` the dictionary counts only the train rows of
-    the clean labeled claims; unseen values and nulls take the extra index."""
+    the clean labeled claims; unseen values and nulls take the extra index. The
+    fitted encoding is kept per session and input fingerprint, so later jobs of
+    the session over unchanged tables reuse it."""
     lab, sco, roles = load(spark, base_dir)
     cats = roles.categorical_features
-    if labeled_only_dictionary:
-        from tabreg.operators.prepare import clean_condition, split_column
-
-        train_rows = lab.where(clean_condition(lab, roles)).where(split_column(roles.key) == "train")
-        dictionary = dic.category_dictionary([train_rows], cats)
-    else:
-        dictionary = dic.category_dictionary([lab, sco], cats)
-    encoding = M.make_encoding(roles, dictionary, handle_invalid="keep")
+    key = (spark.sparkContext.applicationId, _input_fingerprint(spark, base_dir), tuple(cats),
+           labeled_only_dictionary)
+    encoding = _ENCODINGS.get(key)
+    if encoding is None:
+        if labeled_only_dictionary:
+            from tabreg.operators.prepare import clean_condition, split_column
+
+            train_rows = lab.where(clean_condition(lab, roles)).where(split_column(roles.key) == "train")
+            dictionary = dic.category_dictionary([train_rows], cats)
+        else:
+            dictionary = dic.category_dictionary([lab, sco], cats)
+        encoding = M.make_encoding(roles, dictionary, handle_invalid="keep")
+        _ENCODINGS[key] = encoding
     design = M.design_table(lab, roles, encoding, folds=FOLDS)
     return Prepared(lab, sco, roles, encoding, design)
 
@@ -190,18 +212,6 @@ def model_reload_check(spark: SparkSession, base_dir: str) -> DataFrame:
 _FOLD_RESULTS: dict = {}
 
 
-def _input_fingerprint(spark: SparkSession, base_dir: str) -> tuple:
-    """(name, size, modification time) of the claim table files: a change to the
-    inputs changes the fingerprint."""
-    out = []
-    for table in ("claims_labeled", "claims_scoring"):
-        hpath = spark._jvm.org.apache.hadoop.fs.Path(f"{base_dir}/{table}.parquet")
-        fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-        for st in fs.listStatus(hpath):
-            out.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(out))
-
-
 def _cv(spark: SparkSession, base_dir: str, kind: str | None) -> tuple[Prepared, list, DataFrame]:
     """Fold metrics of the tuning grid points of ``kind`` (all kinds when None).
 
