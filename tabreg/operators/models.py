@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,11 +96,6 @@ class Encoding:
         return {encoded_name(c): len(lab) for c, lab in
                 zip(self.roles.categorical_features, self.indexer.labelsArray)}
 
-    def max_levels(self) -> int:
-        """Most levels any categorical feature can take, the extra level included."""
-        extra = 1 if self.indexer.getHandleInvalid() == "keep" else 0
-        return max(self.label_counts().values(), default=0) + extra
-
     def transform(self, df: DataFrame) -> DataFrame:
         return PipelineModel(self.stages()).transform(df)
 
@@ -199,8 +194,8 @@ def scoring_pipeline(encoding: Encoding, fitted) -> PipelineModel:
     return PipelineModel(encoding.stages() + [fitted])
 
 
-def scorable(df: DataFrame, roles: ColumnRoles, encoded: DataFrame | None = None,
-             label_counts: dict[str, int] | None = None, categorical_nulls: bool = True) -> Column:
+def scorable(df: DataFrame, roles: ColumnRoles, label_counts: dict[str, int] | None = None,
+             categorical_nulls: bool = True) -> Column:
     """True when a row can be priced: continuous features non-null and not NaN and,
     when ``categorical_nulls``, categorical features non-null and (given
     ``label_counts``) known to the dictionary."""
