@@ -24,10 +24,27 @@ def long_values(df: DataFrame, columns: list[str], keep: list[str] | None = None
     """One row per input row and listed column: ``keep`` columns, column_name, value.
 
     Nulls stay as rows with a null value. ``cast`` unifies value types when the
-    columns differ (e.g. ``'string'``)."""
+    columns differ (e.g. ``'string'``).
+
+    Spark generates code for a stage and reads Parquet in column batches only while
+    a row has at most ``spark.sql.codegen.maxFields`` fields; a wider selection is
+    read and evaluated row by row. Wider column lists are therefore unpivoted in
+    even chunks under that limit and the chunks unioned. Each chunk's scan reads
+    only its own columns, so the input is still read once in total, but ``df`` is
+    evaluated once per chunk and must be deterministic."""
     keep = keep or []
-    src = df.select(*keep, *[(F.col(c).cast(cast) if cast else F.col(c)).alias(c) for c in columns])
-    return src.unpivot(keep, columns, "column_name", "value")
+    limit = max(1, int(df.sparkSession.conf.get("spark.sql.codegen.maxFields", "100")) - len(keep) - 1)
+    chunks = max(1, -(-len(columns) // limit))
+    size = max(1, -(-len(columns) // chunks))
+    parts = []
+    for start in range(0, max(1, len(columns)), size):
+        part = columns[start:start + size]
+        src = df.select(*keep, *[(F.col(c).cast(cast) if cast else F.col(c)).alias(c) for c in part])
+        parts.append(src.unpivot(keep, part, "column_name", "value"))
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
+    return out
 
 
 def value_counts(df: DataFrame, columns: list[str], cast: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tabreg.functions.ordering import running_position
 from tabreg.functions.wide import long_values
 from tabreg.roles import encoded_name
+from tabreg.sources.tables import shared_dir
 
 MAX_DRIVER_LABELS = 2_000_000
 MAX_BROADCAST_ENTRIES = 500_000
@@ -37,8 +38,14 @@ def category_counts(tables: list[DataFrame], columns: list[str]) -> DataFrame:
 
 def category_dictionary(tables: list[DataFrame], columns: list[str]) -> DataFrame:
     """(column_name, value, frequency, idx): idx from 0 by descending frequency, ties
-    by ascending value, no gaps."""
+    by ascending value, no gaps.
+
+    The counts hold one row per distinct (column, value), far fewer than the input
+    rows; they are written once to the shared folder, so the group size check, the
+    ranking and every later read of the dictionary skip the wide scan."""
     counts = category_counts(tables, columns)
+    shared_dir(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     ranked = running_position(counts, ["column_name"], [F.col("frequency").desc(), F.col("value").asc()],
                               out="_pos")
     return ranked.select("column_name", "value", "frequency", (F.col("_pos") - 1).cast("int").alias("idx"))

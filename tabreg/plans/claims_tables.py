@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.functions.wide import double_columns, first_problem
+from tabreg.functions.wide import double_columns, first_problem, long_values
 from tabreg.operators import dictionary as dic
 from tabreg.operators import prepare, profile, quality
 from tabreg.roles import ColumnRoles, feature_list
@@ -251,8 +251,9 @@ def category_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     indexer = dic.indexer_from_dictionary(dictionary, cats, handle_invalid="keep")
     wide = indexer.transform(lab)
     idx_cols = indexer.getOutputCols()
-    long = wide.select(roles.key, *idx_cols).unpivot([roles.key], idx_cols, "column_name", "idx")
-    return long.select(roles.key, F.substring(F.col("column_name"), 5, 1000).alias("column_name"), "idx")
+    long = long_values(wide, idx_cols, keep=[roles.key])
+    return long.select(roles.key, F.substring(F.col("column_name"), 5, 1000).alias("column_name"),
+                       F.col("value").alias("idx"))
 
 
 def encode_scoring_keep(spark: SparkSession, base_dir: str) -> DataFrame:
