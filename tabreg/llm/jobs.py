@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabreg.llm.mixing import count_tokens, mix_sources
 from tabreg.llm.packing import pack
 from tabreg.llm.personal_data import personal_data
 from tabreg.llm.repeated_passages import remove_repeated_passages
 from tabreg.llm.shingle_join import near_copy_groups
+from tabreg.llm.simhash import compare_with_edits
+from tabreg.llm.store import written
 from tabreg.sources.tables import read_table
 
 
@@ -29,3 +33,16 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Which part of which document stands where in the training sequences?"""
     return pack(read_table(spark, folder, "documents"), with_ids=False).drop("ids")
+
+
+def fingerprint_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, and their likeness to an edited text and another one."""
+    return compare_with_edits(read_table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are used how often, and in what order, so that small sources count more?"""
+    docs = read_table(spark, folder, "documents")
+    counted = written(docs.select("doc_id", "source", count_tokens(F.coalesce("text", F.lit(""))).alias("n_tokens")),
+                      "counted")
+    return mix_sources(counted, tokens="n_tokens")
