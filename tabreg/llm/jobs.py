@@ -12,6 +12,7 @@ from tabreg.llm.repeated_passages import remove_repeated_passages
 from tabreg.llm.shingle_join import near_copy_groups
 from tabreg.llm.simhash import compare_with_edits
 from tabreg.llm.store import written
+from tabreg.llm.toxicity import score_toxicity
 from tabreg.sources.tables import read_table
 
 
@@ -46,3 +47,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     counted = written(docs.select("doc_id", "source", count_tokens(F.coalesce("text", F.lit(""))).alias("n_tokens")),
                       "counted")
     return mix_sources(counted, tokens="n_tokens")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely is each document toxic?"""
+    return score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

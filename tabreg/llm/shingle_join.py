@@ -212,3 +212,20 @@ def _combined(k: int):
                     yield pd.DataFrame({"node": node, "n": n, "root": root, "key": part})
 
     return run
+
+
+def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near-copies, the one with the smallest id.
+
+    All columns stay. Texts without words are near-copies of nothing and all stay. Rows without
+    an id are told apart by their texts, and stay only if no row of their group has an id. Of
+    rows that are equal in id and text one stays."""
+    key = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 1))
+    groups = near_copy_groups(docs.select(key.alias("doc_id"), "text"), words, percent)
+    kept = written(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("kept_id"))
+                   .agg(F.count(F.lit(1)).alias("kept_rows")), "kept")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("kept_id"), F.xxhash64("text").alias("text_hash"))
+    once = rows.join(kept.where("kept_rows = 1").select("kept_id"), "kept_id", "left_semi")
+    repeated = (rows.join(kept.where("kept_rows > 1").select("kept_id"), "kept_id", "left_semi")
+                .dropDuplicates(["kept_id", "text_hash"]))
+    return once.unionByName(repeated).select("row.*")

@@ -31,10 +31,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -58,9 +58,10 @@ class Texts:
     starts: np.ndarray
     ends: np.ndarray
 
-    def prefix(self, lower: bool = False) -> np.ndarray:
+    def prefix(self, table: np.ndarray | None = None) -> np.ndarray:
+        """Prefix sums for ``range_hash``, over the bytes as ``table`` (256 entries) maps them."""
         up, _ = _power_tables(len(self.data))
-        data = _LOWER[self.data] if lower else self.data
+        data = self.data if table is None else table[self.data]
         out = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_CODES[data] * up[:len(data)], out=out[1:])
         return out
@@ -90,10 +91,11 @@ def texts_of(column: pa.Array | pa.ChunkedArray, limit: int = _SLICE_BYTES) -> I
         row = stop
 
 
-def words_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all runs of bytes other than ASCII white space, and for every
-    text the number of words before it (one entry more than there are texts)."""
-    inside = ~_SPACE[texts.data]
+def words_of(texts: Texts, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all runs of bytes that aren't ``between`` words (by default ASCII
+    white space), and for every text the number of words before it (one entry more than
+    there are texts)."""
+    inside = ~between[texts.data]
     begin = inside.copy()
     begin[1:] &= ~inside[:-1]
     full = texts.starts[texts.ends > texts.starts]
@@ -111,7 +113,7 @@ def shingles_of(texts: Texts, n: int, lower: bool = True) -> list[np.ndarray]:
     """For every text the sorted distinct hashes of its n-word shingles. A text with
     fewer words has its whole word sequence as one shingle; one without words has none."""
     start, end, at = words_of(texts)
-    words = mix(range_hash(texts.prefix(lower), start, end))
+    words = mix(range_hash(texts.prefix(LOWER if lower else None), start, end))
     joined = words.copy()
     for k in range(1, n):
         joined[:-k or None] = joined[:-k or None] * np.uint64(BASE) + words[k:]
