@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabreg.llm.language_model import score_by_language_models
 from tabreg.llm.mixing import count_tokens, mix_sources
 from tabreg.llm.packing import pack
 from tabreg.llm.personal_data import personal_data
@@ -12,7 +13,7 @@ from tabreg.llm.repeated_passages import remove_repeated_passages
 from tabreg.llm.shingle_join import near_copy_groups
 from tabreg.llm.simhash import compare_with_edits
 from tabreg.llm.store import written
-from tabreg.llm.toxicity import score_toxicity
+from tabreg.llm.toxicity import is_held_out, score_toxicity
 from tabreg.sources.tables import read_table
 
 
@@ -52,3 +53,11 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely is each document toxic?"""
     return score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more does each document read like those labelled as good than like the corpus?
+    A fifth of the labels is left out, to test the scores with."""
+    labels = read_table(spark, folder, "labels")
+    return score_by_language_models(read_table(spark, folder, "documents"),
+                                    labels.where("quality = 1").where(~is_held_out("doc_id")).select("doc_id"))
