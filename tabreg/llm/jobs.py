@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabreg.llm.language_model import score_by_language_models
 from tabreg.llm.mixing import count_tokens, mix_sources
+from tabreg.llm.nearest import nearest
 from tabreg.llm.packing import pack
 from tabreg.llm.personal_data import personal_data
 from tabreg.llm.repeated_passages import remove_repeated_passages
@@ -61,3 +62,9 @@ def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels")
     return score_by_language_models(read_table(spark, folder, "documents"),
                                     labels.where("quality = 1").where(~is_held_out("doc_id")).select("doc_id"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Which ten vectors are nearest to each hundredth one?"""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 100 = 0"))
