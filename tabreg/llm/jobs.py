@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.llm.language_model import score_by_language_models
+from tabreg.llm.licenses import license_notices
 from tabreg.llm.mixing import count_tokens, mix_sources
 from tabreg.llm.nearest import nearest
 from tabreg.llm.packing import pack
@@ -68,3 +69,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Which ten vectors are nearest to each hundredth one?"""
     vectors = read_table(spark, folder, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents state a licence, and of which family?"""
+    return license_notices(read_table(spark, folder, "documents"))
