@@ -62,10 +62,14 @@ def paragraphs_of(texts: Texts) -> Paragraphs:
                       np.bincount(line, minlength=count), np.concatenate(grams), np.concatenate(lines))
 
 
+def _lines(lines: list[str]) -> Paragraphs:
+    """Each of ``lines`` as one paragraph."""
+    return paragraphs_of(next(texts_of(pa.array(["\n".join(x.replace("\n", " ") for x in lines)]))))
+
+
 def _word_pairs(text: str) -> set[int]:
     """Names of the pairs of neighbouring words in a single line."""
-    found = next(texts_of(pa.array([text.replace("\n", " ")])))
-    n = paragraphs_of(found)
+    n = _lines([text])
     return set(n.grams[n.size[0]:2 * n.size[0] - 1].tolist() or n.grams.tolist())
 
 
@@ -74,10 +78,10 @@ def _template_pairs(family: str) -> list[set[int]]:
     return [_word_pairs(t.replace("{}", "")) for t in (OTHER_NOTICES if family == UNKNOWN else TEMPLATES[family])]
 
 
-def template_likeness(text: str, family: str) -> float:
+def template_likeness(text: str, *families: str) -> float:
     """The largest share of a template's word pairs that the text holds."""
     own = _word_pairs(text)
-    return max(len(own & pairs) / len(pairs) for pairs in _template_pairs(family))
+    return max(len(own & pairs) / len(pairs) for family in families for pairs in _template_pairs(family))
 
 
 def _varied(notice: str, prose: list[str], rng: random.Random) -> str:
@@ -126,33 +130,29 @@ def train(docs: DataFrame, sample_docs: int = 300, sample_lines: int = 3000, var
     texts = docs.where(F.col("doc_id").isin(ids)).select("text").limit(2 * sample_docs).collect() if ids else []
     prose = sorted({line for r in texts for line in (r.text or "").split("\n") if line.strip()})
     rng.shuffle(prose)
-    prose = [p for p in prose[:sample_lines] if max(template_likeness(p, f) for f in TEMPLATES) < 0.5]
+    prose = [p for p in prose[:sample_lines] if template_likeness(p, *TEMPLATES) < 0.5]
     rows = [(CLASSES.index(f), _varied(t, prose, rng)) for f, ts in TEMPLATES.items() for t in ts for _ in range(variants)]
     rows += [(CLASSES.index(UNKNOWN), _varied(t, prose, rng)) for t in OTHER_NOTICES for _ in range(variants)]
     rows += [(CLASSES.index(NONE), p) for p in ["", *prose]]
     rng.shuffle(rows)
 
     known = [t for ts in TEMPLATES.values() for t in ts] + OTHER_NOTICES
-    grams = np.unique(np.concatenate([paragraphs_of(t).grams for t in texts_of(pa.array(known))]))
-    empty = Classifier(grams, np.zeros((len(grams), len(CLASSES))), np.zeros(len(CLASSES)))
-
-    def vectors(part: list[tuple[int, str]]):
-        for label, text in part:
-            _, feature, value = empty.hits(paragraphs_of(next(texts_of(pa.array([text])))))
-            yield float(label), Vectors.sparse(len(grams), dict(zip(feature.tolist(), value.tolist())))
-
-    cut = len(rows) * 3 // 4
-    model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60).fit(
-        spark.createDataFrame(list(vectors(rows[:cut])), ["label", "features"]).coalesce(2))
+    grams = np.unique(_lines(known).grams)
+    labels, cut = np.array([label for label, _ in rows]), len(rows) * 3 // 4
+    line, feature, value = Classifier(grams, np.zeros(0), np.zeros(0)).hits(_lines([t for _, t in rows[:cut]]))
+    features: list[dict[int, float]] = [{} for _ in range(cut)]
+    for i, f, v in zip(line.tolist(), feature.tolist(), value.tolist()):
+        features[i][f] = v
+    model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60).fit(spark.createDataFrame(
+        [(float(y), Vectors.sparse(len(grams), x)) for y, x in zip(labels, features)], ["label", "features"]).coalesce(2))
     weights, intercepts = model.coefficientMatrix.toArray().T, model.interceptVector.toArray()
 
     # Calibration: the temperature with the least loss on the rows held back.
-    held = [paragraphs_of(next(texts_of(pa.array([t.replace("\n", " ")])))) for _, t in rows[cut:]]
-    labels = [label for label, _ in rows[cut:]]
+    held = _lines([t for _, t in rows[cut:]])
 
     def loss(scale: float) -> float:
-        tried = Classifier(grams, weights * scale, intercepts * scale)
-        return -sum(np.log(tried.probabilities(h)[0, y] + 1e-12) for h, y in zip(held, labels))
+        likely = Classifier(grams, weights * scale, intercepts * scale).probabilities(held)
+        return -np.log(likely[np.arange(len(likely)), labels[cut:]] + 1e-12).sum()
 
     scale = min((0.1, 0.2, 0.3, 0.5, 0.7, 1.0, 1.4, 2.0), key=loss)
     return Classifier(grams, weights * scale, intercepts * scale)
@@ -172,7 +172,7 @@ def _notices(classifier):
                     best = 2 + int(likely[i, 2:].argmax())
                     likeness = template_likeness(text, CLASSES[best])
                     named = likely[i, best] >= 0.5 and likeness >= 0.5
-                    if not named and max(likeness, template_likeness(text, UNKNOWN)) < 0.3:
+                    if not named and template_likeness(text, CLASSES[best], UNKNOWN) < 0.5:
                         continue
                     rows.append((docs[texts.first + found.text[i]], i - int(first[found.text[i]]), text,
                                  CLASSES[best] if named else UNKNOWN, float(likely[i, best]), likeness))
