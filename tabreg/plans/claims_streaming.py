@@ -13,7 +13,8 @@ from tabreg.streaming import claims_streams as S
 
 
 def _stream(spark: SparkSession, base_dir: str, table: str, schema) -> DataFrame:
-    return S.read_stream(spark, base_dir, schema, file_glob=f"{table}.parquet")
+    # Written as a pattern, the path may name a single file or a folder that files arrive in.
+    return S.read_stream(spark, f"{base_dir.rstrip('/')}/{table}.parque[t]", schema)
 
 
 def streaming_ingest_quality(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

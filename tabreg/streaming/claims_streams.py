@@ -26,13 +26,10 @@ from tabreg.operators.models import predict
 from tabreg.roles import ColumnRoles
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
+def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the Parquet files of ``folder`` (optionally only those whose
-    names match ``file_glob``)."""
+    """A stream over the Parquet files of ``folder``."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
