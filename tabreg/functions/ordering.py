@@ -3,8 +3,7 @@
 A window ``row_number() OVER (PARTITION BY g ORDER BY o)`` sends every row of a
 group to a single task. Dictionaries and cumulative distributions need that
 position for groups whose size grows with the data (a categorical column's
-distinct values, a target's distinct values). Groups up to a measured bound use
-the window; larger ones are computed the distributed way:
+distinct values, a target's distinct values), so it is computed in parts:
 
 1. range-partition the rows on (group, order) and sort each partition;
 2. take running sums inside each partition (Arrow batches, one pass);
@@ -44,38 +43,16 @@ def _local_running(group_cols: list[str]):
     return run
 
 
-MAX_WINDOW_GROUP_ROWS = 1_000_000
-
-
 def running_position(df: DataFrame, group_cols: list[str], order: list[Column],
                      weight: Column | None = None, out: str = "position",
-                     num_partitions: int | None = None,
-                     max_window_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
+                     num_partitions: int | None = None) -> DataFrame:
     """Add ``out``: the inclusive running sum of ``weight`` (default 1 per row) over
     ``order`` within ``group_cols``. With unit weights and a total order this is
-    ``row_number``; with counts as weights it is a cumulative count.
-
-    The largest group is measured first: when it holds at most
-    ``max_window_group_rows`` rows a plain window is used (one bounded group per
-    task); beyond that the distributed path below takes over."""
+    ``row_number``; with counts as weights it is a cumulative count."""
     spark = df.sparkSession
     shared_dir(spark)
     if not group_cols:
-        with_group = df.withColumn("_g", F.lit(0))
-        return running_position(with_group, ["_g"], order, weight, out, num_partitions,
-                                max_window_group_rows).drop("_g")
-    largest = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest <= max_window_group_rows:
-        w = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                                                        Window.currentRow)
-        step = (weight if weight is not None else F.lit(1)).cast("long")
-        return df.withColumn(out, F.sum(step).over(w))
-    return _distributed_running_position(df, group_cols, order, weight, out, num_partitions)
-
-
-def _distributed_running_position(df: DataFrame, group_cols: list[str], order: list[Column],
-                                  weight: Column | None, out: str, num_partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
+        return running_position(df.withColumn("_g", F.lit(0)), ["_g"], order, weight, out, num_partitions).drop("_g")
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc() for g in group_cols] + list(order)
     ranged = (df.withColumn("_w", (weight if weight is not None else F.lit(1)).cast("long"))

@@ -7,7 +7,8 @@ map side, then a distributed running position for the index.
 
 For model pipelines the dictionary becomes one multi-column ``StringIndexerModel``
 (JVM-side lookups, nominal metadata for trees). Its labels live on the driver,
-so the number of entries is checked first and an oversized column is named.
+so the number of a column's entries is checked first and an oversized column is named.
+Whole tables are encoded by a join with the dictionary instead, which has no such bound.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from tabreg.functions.wide import long_values
 from tabreg.roles import encoded_name
 from tabreg.sources.tables import shared_dir
 
-MAX_DRIVER_LABELS = 2_000_000
-MAX_BROADCAST_ENTRIES = 500_000
+#: Most entries of one column that a model's encoder may hold; a caller can raise it.
+MODEL_LEVELS = 100_000
 
 
 def category_counts(tables: list[DataFrame], columns: list[str]) -> DataFrame:
@@ -51,30 +52,25 @@ def category_dictionary(tables: list[DataFrame], columns: list[str]) -> DataFram
     return ranked.select("column_name", "value", "frequency", (F.col("_pos") - 1).cast("int").alias("idx"))
 
 
-def dictionary_labels(dictionary: DataFrame, columns: list[str],
-                      max_labels: int = MAX_DRIVER_LABELS) -> list[list[str]]:
-    """Label arrays in index order, one per column, for a ``StringIndexerModel``."""
-    sizes = {r["column_name"]: r["n"] for r in
-             dictionary.where(F.col("column_name").isin(columns))
-             .groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_big = [c for c in columns if sizes.get(c, 0) > max_labels]
+def dictionary_labels(dictionary: DataFrame, columns: list[str], max_levels: int = MODEL_LEVELS) -> list[list[str]]:
+    """Label arrays in index order, one per column, for a ``StringIndexerModel``. Columns with
+    more than ``max_levels`` entries are named before any label is read."""
+    wanted = dictionary.where(F.col("column_name").isin(columns))
+    sizes = wanted.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
+    too_big = [r["column_name"] for r in sizes.where(F.col("n") > max_levels).collect()]
     if too_big:
-        raise ValueError(f"columns with too many distinct values to encode on the driver: {too_big}")
-    if sum(sizes.values()) > max_labels:
-        raise ValueError(f"dictionaries hold {sum(sizes.values())} entries, above {max_labels}")
-    rows = (dictionary.where(F.col("column_name").isin(columns))
-            .groupBy("column_name")
-            .agg(F.sort_array(F.collect_list(F.struct("idx", "value"))).alias("entries"))
-            .collect())
-    by_col = {r["column_name"]: [e["value"] for e in r["entries"]] for r in rows}
-    return [by_col.get(c, []) for c in columns]
+        raise ValueError(f"categorical features with more than {max_levels} values: {too_big}")
+    labels: dict[str, list[str]] = {c: [] for c in columns}
+    for r in wanted.orderBy("column_name", "idx").select("column_name", "value").toLocalIterator():
+        labels[r["column_name"]].append(r["value"])
+    return list(labels.values())
 
 
 def indexer_from_dictionary(dictionary: DataFrame, columns: list[str],
-                            handle_invalid: str = "keep") -> StringIndexerModel:
+                            handle_invalid: str = "keep", max_levels: int = MODEL_LEVELS) -> StringIndexerModel:
     """A fitted indexer mapping each column to ``idx_<column>`` (double). With
     ``keep``, nulls and unseen values take index = number of entries."""
-    labels = dictionary_labels(dictionary, columns)
+    labels = dictionary_labels(dictionary, columns, max_levels)
     empty = [c for c, lab in zip(columns, labels) if not lab]
     if empty:
         raise ValueError(f"no dictionary entries for columns {empty}")
@@ -113,15 +109,11 @@ def encode_long(df: DataFrame, dictionary: DataFrame, columns: list[str], key: s
     """(key, column_name, idx double, unseen) for every row and column, by lookup in
     the dictionary table; a null or absent value takes the column's entry count.
 
-    The dictionary is broadcast when its entry count is within a checked bound;
-    beyond it the join shuffles on (column, value) and adaptive execution splits
-    hot values."""
+    Adaptive execution chooses the join and splits hot values."""
     long = long_values(df, columns, keep=[key])
     entries = dictionary.select("column_name", "value", F.col("idx").cast("double").alias("_idx"))
-    n_entries = dictionary.count()
-    side = F.broadcast(entries) if n_entries <= MAX_BROADCAST_ENTRIES else entries
     sizes = F.broadcast(dictionary.groupBy("column_name").agg(F.count(F.lit(1)).cast("double").alias("_n")))
-    joined = long.join(side, ["column_name", "value"], "left").join(sizes, "column_name", "left")
+    joined = long.join(entries, ["column_name", "value"], "left").join(sizes, "column_name", "left")
     return joined.select(key, "column_name",
                          F.coalesce("_idx", "_n", F.lit(0.0)).alias("idx"),
                          F.col("_idx").isNull().alias("unseen"))

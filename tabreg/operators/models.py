@@ -136,15 +136,28 @@ def fit_point(point: GridPoint, rows: DataFrame, encoding: Encoding | None = Non
     return point.estimator().fit(rows)
 
 
-def _fold_rmse(point: GridPoint, design: DataFrame, fold: int, encoding: Encoding | None) -> dict:
-    train = design.where(F.col("fold") != fold)
+def _shared_fits(points: list[GridPoint]) -> list[list[GridPoint]]:
+    """Grid points that one fit serves, the longest last: boosted trees with the same settings
+    begin with the same trees, however many follow."""
+    groups: dict[tuple, list[GridPoint]] = {}
+    for p in points:
+        alike = tuple(sorted((k, v) for k, v in p.params.items() if k != "max_iter")) if p.model == "gbt" else p.grid_id
+        groups.setdefault((p.model, alike), []).append(p)
+    return [sorted(g, key=lambda p: p.params.get("max_iter", 0)) for g in groups.values()]
+
+
+def _fold_rmse(points: list[GridPoint], design: DataFrame, fold: int, encoding: Encoding | None) -> list[tuple]:
+    """(grid_id, fold, heldout_rows, rmse) of each of ``points``, from one fit."""
     held = design.where(F.col("fold") == fold)
-    model = fit_point(point, train, encoding)
+    model = fit_point(points[-1], design.where(F.col("fold") != fold), encoding)
     stats = model.transform(held).agg(
         F.count(F.lit(1)).alias("heldout_rows"),
         F.sqrt(F.avg((F.col(LABEL) - F.col("prediction")) ** 2)).alias("rmse")).first()
-    return {"grid_id": point.grid_id, "fold": fold, "heldout_rows": int(stats["heldout_rows"]),
-            "rmse": stats["rmse"]}
+    out = [(points[-1].grid_id, fold, int(stats["heldout_rows"]), stats["rmse"])]
+    if len(points) > 1:
+        errors = model.evaluateEachIteration(held, "squared")
+        out += [(p.grid_id, fold, int(stats["heldout_rows"]), errors[int(p.params["max_iter"]) - 1] ** 0.5) for p in points[:-1]]
+    return out
 
 
 def cross_validation_folds(spark: SparkSession, design: DataFrame, points: list[GridPoint],
@@ -153,11 +166,10 @@ def cross_validation_folds(spark: SparkSession, design: DataFrame, points: list[
     """Held-out RMSE of every grid point on every fold:
     (grid_id, fold, train_rows, heldout_rows, rmse)."""
     total = design.count()
-    tasks = [(p, k) for p in points for k in range(folds)]
+    tasks = [(group, k) for group in _shared_fits(points) for k in range(folds)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(lambda t: _fold_rmse(t[0], design, t[1], encoding), tasks))
-    rows = [(r["grid_id"], r["fold"], total - r["heldout_rows"], r["heldout_rows"], r["rmse"])
-            for r in results]
+        results = [r for rs in pool.map(lambda t: _fold_rmse(t[0], design, t[1], encoding), tasks) for r in rs]
+    rows = [(grid_id, fold, total - held, held, rmse) for grid_id, fold, held, rmse in results]
     return spark.createDataFrame(rows, "grid_id bigint, fold int, train_rows bigint, "
                                        "heldout_rows bigint, rmse double")
 

@@ -9,6 +9,8 @@ a null prediction rather than disappearing.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 from dataclasses import dataclass
 
@@ -26,7 +28,7 @@ from tabreg.operators.prepare import LABEL
 from tabreg.plans.claims_tables import load
 from tabreg.roles import ColumnRoles
 from tabreg.sources import csv
-from tabreg.sources.tables import read_table, run_dir
+from tabreg.sources.tables import read_table, run_dir, shared_dir
 
 log = logging.getLogger(__name__)
 FOLDS = 10
@@ -56,6 +58,10 @@ def _input_fingerprint(spark: SparkSession, base_dir: str) -> tuple:
     return tuple(sorted(out))
 
 
+def _data_version(spark: SparkSession, base_dir: str) -> str:
+    return json.dumps(_input_fingerprint(spark, base_dir))
+
+
 _ENCODINGS: dict = {}
 
 
@@ -250,9 +256,10 @@ def grid_search_gbt(spark: SparkSession, base_dir: str) -> DataFrame:
     return s.select("grid_id", "avg_rmse", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def best_model(spark: SparkSession, base_dir: str) -> DataFrame:
+def best_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Winning grid point per model kind with its parameters; the winner is refitted
-    on all clean rows."""
+    on all clean rows and saved with a manifest, for later use."""
+    out = out_dir or run_dir(spark, "best_model")
     p, points, fm = _cv(spark, base_dir, None)
     summary = M.cv_summary(fm).collect()
     rows = []
@@ -261,7 +268,8 @@ def best_model(spark: SparkSession, base_dir: str) -> DataFrame:
         if not kind_points:
             continue
         best = M.choose_best(kind_points, summary)
-        M.fit_point(best, p.design, p.encoding)
+        persistence.fit_or_load(spark, f"{out}/{kind}", dict(best.params, model=kind), p.roles.encoded_features, _data_version(spark, base_dir),
+                                lambda: pipeline(p, M.fit_point(best, p.design, p.encoding)))
         rows += [(kind, best.grid_id, k, float(v)) for k, v in best.params.items()]
     p.release()
     return spark.createDataFrame(rows, "model string, grid_id bigint, param string, value double")
@@ -476,23 +484,30 @@ def _settings(kind: str) -> dict:
     return dict(M.LINEAR_DEFAULTS if kind == "linear" else M.GBT_DEFAULTS, model=kind, seed=M.SEED)
 
 
-def fit_or_load_model(spark: SparkSession, p: Prepared, path: str, kind: str, data_version: str,
-                      rows: DataFrame) -> tuple[PipelineModel, bool]:
-    return persistence.fit_or_load(spark, path, _settings(kind), p.roles.encoded_features, data_version,
-                                   lambda: pipeline(p, fit_default(p, kind, rows)))
+def fit_or_load_model(spark: SparkSession, base_dir: str, path: str, kind: str, data_version: str,
+                      split: str | None = None) -> tuple[PipelineModel, bool]:
+    """The saved model if its manifest matches, else one fitted on all clean labeled rows or on
+    those of ``split``. Nothing is encoded or fitted before the manifest is read."""
+    def fit() -> PipelineModel:
+        p = prepare(spark, base_dir)
+        model = pipeline(p, fit_default(p, kind, p.design if split is None else p.design.where(F.col("split") == split)))
+        p.release()
+        return model
+
+    roles = load(spark, base_dir)[2]
+    return persistence.fit_or_load(spark, path, _settings(kind), roles.encoded_features, data_version, fit)
 
 
 def fit_or_load(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Predictions on the clean labeled rows of a model that is fitted once and
     reused on the next call (the second call here loads it)."""
-    p = prepare(spark, base_dir)
-    path = model_path or f"{run_dir(spark, 'fit_or_load')}/linear"
-    fit_or_load_model(spark, p, path, "linear", base_dir, p.design)
-    model, loaded = fit_or_load_model(spark, p, path, "linear", base_dir, p.design)
+    lab, _, roles = load(spark, base_dir)
+    path, version = model_path or f"{run_dir(spark, 'fit_or_load')}/linear", _data_version(spark, base_dir)
+    fit_or_load_model(spark, base_dir, path, "linear", version)
+    model, loaded = fit_or_load_model(spark, base_dir, path, "linear", version)
     if not loaded:
         raise RuntimeError("a matching saved model was not reused")
-    clean = p.labeled.where(M.clean_condition(p.labeled, p.roles))
-    return M.predict(model, clean, p.roles).select(p.roles.key, "prediction")
+    return M.predict(model, lab.where(M.clean_condition(lab, roles)), roles).select(roles.key, "prediction")
 
 
 def claims_model_refresh(spark: SparkSession, base_dir: str, model_path: str | None = None,
@@ -502,21 +517,15 @@ def claims_model_refresh(spark: SparkSession, base_dir: str, model_path: str | N
     claims. The default data version is the fingerprint of the input files, and
     the default model folder is fixed per model kind under the shared folder, so a
     second run over unchanged tables loads instead of fitting."""
-    import hashlib
-    import json
-
-    from tabreg.sources.tables import shared_dir
-
-    p = prepare(spark, base_dir)
-    version = data_version or json.dumps(_input_fingerprint(spark, base_dir))
+    _, sco, roles = load(spark, base_dir)
     tag = hashlib.sha256(base_dir.encode()).hexdigest()[:16]
     path = model_path or f"{shared_dir(spark)}/claims_model_refresh/{kind}-{tag}"
-    model, _ = fit_or_load_model(spark, p, path, kind, version, _train(p))
-    return score(p, model)
+    model, _ = fit_or_load_model(spark, base_dir, path, kind, data_version or _data_version(spark, base_dir), "train")
+    return M.predict(model, sco, roles, strict=True, output="loss").select(roles.key, "loss")
 
 
 def claims_prediction_export(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                             single_file: bool = True) -> DataFrame:
+                             single_file: bool = False) -> DataFrame:
     """Write predicted loss per open claim as header CSV ('id,loss') and read it back."""
     p = prepare(spark, base_dir)
     model = pipeline(p, fit_default(p, "linear", _train(p)))
@@ -534,7 +543,6 @@ def prediction_table_upsert(spark: SparkSession, base_dir: str, table_dir: str |
     model = pipeline(p, fit_default(p, "linear", _train(p)))
     table = table_dir or f"{run_dir(spark, 'prediction_table_upsert')}/prices"
     merge_prices(spark, table, score(p, model), p.labeled.select(p.roles.key), p.roles.key)
-    merge_prices(spark, table, score(p, model), p.labeled.select(p.roles.key), p.roles.key)
     return read_prices(spark, table)
 
 

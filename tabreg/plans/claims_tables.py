@@ -158,7 +158,7 @@ def column_profile(df: DataFrame) -> DataFrame:
                     F.coalesce("distinct_values", F.lit(0)).alias("distinct_values")))
 
 
-def csv_sink(spark: SparkSession, base_dir: str, single_file: bool = True,
+def csv_sink(spark: SparkSession, base_dir: str, single_file: bool = False,
              out_dir: str | None = None) -> DataFrame:
     """Overwrite a folder with (id, cont1) of the scoring table as header CSV and
     read it back with the same schema."""
@@ -248,12 +248,7 @@ def category_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     lab, sco, roles = load(spark, base_dir)
     cats = list(roles.categorical)
     dictionary = dic.category_dictionary([lab, sco], cats).persist()
-    indexer = dic.indexer_from_dictionary(dictionary, cats, handle_invalid="keep")
-    wide = indexer.transform(lab)
-    idx_cols = indexer.getOutputCols()
-    long = long_values(wide, idx_cols, keep=[roles.key])
-    return long.select(roles.key, F.substring(F.col("column_name"), 5, 1000).alias("column_name"),
-                       F.col("value").alias("idx"))
+    return dic.encode_long(lab, dictionary, cats, roles.key).drop("unseen")
 
 
 def encode_scoring_keep(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -271,14 +266,14 @@ def scoring_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None =
     lab, sco, roles = load(spark, base_dir)
     cats = roles.categorical_features
     dictionary = dic.category_dictionary([lab], cats)
-    indexer = dic.indexer_from_dictionary(dictionary, cats, handle_invalid="keep")
-    encoded = indexer.transform(sco)
-    unseen = F.lit(False)
-    for c, out, labels in zip(cats, indexer.getOutputCols(), indexer.labelsArray):
-        unseen = unseen | (F.col(c).isNotNull() & (F.col(out) >= F.lit(float(len(labels)))))
-    reason = F.coalesce(first_problem(roles.features, double_columns(sco)),
-                        F.when(unseen, F.lit("unseen_category")))
-    flagged = encoded.select(roles.key, reason.alias("reason")).where(F.col("reason").isNotNull())
+    known = dictionary.select("column_name", "value")
+    # Rows that share a key are copies of one claim, so the key tells which rows to flag.
+    unseen = (long_values(sco, cats, keep=[roles.key]).where(F.col("value").isNotNull())
+              .join(known, ["column_name", "value"], "left_anti").select(roles.key).distinct()
+              .withColumn("unseen", F.lit("unseen_category")))
+    reason = F.coalesce(first_problem(roles.features, double_columns(sco)), F.col("unseen"))
+    flagged = (sco.join(unseen, roles.key, "left").select(roles.key, reason.alias("reason"))
+               .where(F.col("reason").isNotNull()))
     target = out_dir or f"{run_dir(spark, 'scoring_quarantine')}/quarantine"
     flagged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

@@ -14,25 +14,18 @@ from tabreg.sources import csv
 
 from wide_fixture import EXCLUDED, wide_table
 
-# Five made-up labeled and five made-up scoring rows with the value patterns of a
-# small sample input: a basic column, a value seen only when scoring, a
-# constant column, a 5:5 tie and an excluded column of mixed lengths.
-LABELED = [(1, "A", "B", "A", "B", "BU", 0.1, 939.85), (2, "A", "B", "A", "A", "BI", 0.2, 1500.0),
-           (5, "A", "B", "A", "A", "AB", 0.3, 2000.5), (10, "B", "B", "A", "B", "BI", 0.4, 3005.09),
-           (11, "A", "B", "A", "B", "H", 0.5, 2500.0)]
-SCORING = [(4, "A", "B", "A", "A", "BI", 0.6), (6, "A", "B", "A", "B", "BI", 0.7),
-           (9, "A", "B", "A", "B", "BI", 0.8), (12, "A", "A", "A", "A", "BI", 0.9),
-           (15, "B", "A", "A", "A", "AB", 0.15)]
-SMALL_COLS = ["cat1", "cat2", "cat3", "cat4", "cat109"]
+# Made-up rows: a size seen only when scoring, a constant flag, grades that tie over both
+# tables but not in the labeled one, and codes of mixed lengths.
+SMALL_COLS = ["colour", "size", "flag", "grade", "code"]
+SMALL_SCHEMA = "id bigint, " + ", ".join(f"{c} string" for c in SMALL_COLS) + ", weight double"
 
 
 @pytest.fixture(scope="module")
 def small(spark):
-    lab = spark.createDataFrame(LABELED, "id bigint, cat1 string, cat2 string, cat3 string, cat4 string, "
-                                         "cat109 string, cont1 double, loss double")
-    sco = spark.createDataFrame(SCORING, "id bigint, cat1 string, cat2 string, cat3 string, cat4 string, "
-                                         "cat109 string, cont1 double")
-    return lab, sco
+    labeled = [(101, "red", "S", "x", "q", "kk", 0.25, 120.0), (102, "red", "S", "x", "q", "l", 0.5, 80.0),
+               (103, "blue", "S", "x", "p", "l", 0.75, 310.0), (104, "red", "S", "x", "q", "mmm", 0.1, 95.5)]
+    scoring = [(201, "blue", "L", "x", "p", "l", 0.3), (202, "red", "S", "x", "p", "l", 0.6)]
+    return spark.createDataFrame(labeled, SMALL_SCHEMA + ", loss double"), spark.createDataFrame(scoring, SMALL_SCHEMA)
 
 
 def _dict_of(df):
@@ -40,27 +33,26 @@ def _dict_of(df):
 
 
 def test_dictionary_over_both_tables(small):
-    lab, sco = small
-    d = _dict_of(dic.category_dictionary([lab, sco], SMALL_COLS))
-    assert d[("cat1", "A")] == 0 and d[("cat1", "B")] == 1
-    assert d[("cat2", "B")] == 0 and d[("cat2", "A")] == 1
-    assert d[("cat3", "A")] == 0 and ("cat3", "B") not in d
-    assert d[("cat4", "A")] == 0 and d[("cat4", "B")] == 1
-    assert [d[("cat109", v)] for v in ("BI", "AB", "BU", "H")] == [0, 1, 2, 3]
+    found = _dict_of(dic.category_dictionary(list(small), SMALL_COLS))
+    assert found == {("colour", "red"): 0, ("colour", "blue"): 1, ("size", "S"): 0, ("size", "L"): 1, ("flag", "x"): 0,
+                     ("grade", "p"): 0, ("grade", "q"): 1, ("code", "l"): 0, ("code", "kk"): 1, ("code", "mmm"): 2}
 
 
-def test_dictionary_labeled_only_breaks_tie_differently(small):
-    lab, _ = small
-    d = _dict_of(dic.category_dictionary([lab], SMALL_COLS))
-    assert d[("cat4", "B")] == 0 and d[("cat4", "A")] == 1
+def test_dictionary_of_labeled_rows_alone(small):
+    found = _dict_of(dic.category_dictionary([small[0]], SMALL_COLS))
+    assert found["grade", "q"] == 0 and found["grade", "p"] == 1 and ("size", "L") not in found
 
 
-def test_encoding_of_cat1(small):
-    lab, sco = small
-    d = dic.category_dictionary([lab, sco], SMALL_COLS)
-    indexer = dic.indexer_from_dictionary(d, SMALL_COLS)
-    got = [r["idx_cat1"] for r in indexer.transform(lab).orderBy("id").collect()]
-    assert got == [0.0, 0.0, 0.0, 1.0, 0.0]
+def test_encoding_by_model_and_by_join(small, spark):
+    lab, _ = small
+    dictionary = dic.category_dictionary(list(small), SMALL_COLS)
+    indexer = dic.indexer_from_dictionary(dictionary, SMALL_COLS)
+    assert [r["idx_colour"] for r in indexer.transform(lab).orderBy("id").collect()] == [0.0, 0.0, 1.0, 0.0]
+    empty = lab.withColumn("blank", F.lit(None).cast("string"))
+    joined = dic.encode_long(empty, dictionary, ["colour", "blank"], "id").orderBy("column_name", "id").collect()
+    assert [r["idx"] for r in joined] == [0.0] * 4 + [0.0, 0.0, 1.0, 0.0]
+    with pytest.raises(ValueError, match="code"):
+        dic.indexer_from_dictionary(dictionary, SMALL_COLS, max_levels=2)
 
 
 def test_extra_index_is_per_column(spark):
@@ -74,21 +66,19 @@ def test_extra_index_is_per_column(spark):
 def test_string_profile_of_small_table(small, spark):
     lab, _ = small
     rows = {r["col_name"]: r for r in profile.string_profile(lab, SMALL_COLS).collect()}
-    assert tuple(rows["cat109"][:4]) == (2, 4, 0, 0)
+    assert tuple(rows["code"][:4]) == (3, 3, 0, 0)
     assert list(profile.string_profile(lab, SMALL_COLS).columns) == ["max_length", "unique", "is_empty",
                                                                      "is_null", "col_name"]
-    empty = profile.string_profile(lab.limit(0), ["cat1"]).collect()
-    assert tuple(empty[0]) == (None, 0, 0, 0, "cat1")
+    empty = profile.string_profile(lab.limit(0), ["colour"]).collect()
+    assert tuple(empty[0]) == (None, 0, 0, 0, "colour")
 
 
-@pytest.mark.parametrize("window_limit", [10, 1_000_000], ids=["distributed", "window"])
-def test_running_position_matches_pandas(spark, window_limit):
+def test_running_position_matches_pandas(spark):
     # Made-up groups with ties and one group far larger than the others.
     data = [("g1", i % 7, f"v{i}") for i in range(400)] + [("g2", i % 3, f"w{i}") for i in range(25)] + \
            [("g3", 5, "only")]
     df = spark.createDataFrame(data, "g string, f int, v string").repartition(5)
-    got = running_position(df, ["g"], [F.col("f").desc(), F.col("v").asc()], out="pos", num_partitions=4,
-                           max_window_group_rows=window_limit)
+    got = running_position(df, ["g"], [F.col("f").desc(), F.col("v").asc()], out="pos", num_partitions=4)
     pdf = pd.DataFrame(data, columns=["g", "f", "v"]).sort_values(["g", "f", "v"], ascending=[True, False, True])
     pdf["pos"] = pdf.groupby("g").cumcount() + 1
     want = {(r.g, r.v): r.pos for r in pdf.itertuples()}
