@@ -95,12 +95,24 @@ def _prefixes(words: int, percent: int, k: int, common):
     return run
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The upper five bytes of each hash: enough to tell apart the shingles of two texts, and
+    much less to shuffle."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def _unpacked(raw: bytes) -> np.ndarray:
+    out = np.zeros((len(raw) // 5, 8), np.uint8)
+    out[:, 3:] = np.frombuffer(raw, np.uint8).reshape(-1, 5)
+    return out.view("<u8").ravel()
+
+
 def _whole_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_shingle_sets(batch, words))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_node(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                [pa.array([_node(s) for s in sets], pa.int64()), pa.array(map(_packed, sets), pa.binary())],
                 names=["node", "shingles"])
 
     return run
@@ -113,7 +125,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
         for x, y in zip(left, right):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            x, y = _unpacked(x), _unpacked(y)
             both = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
@@ -166,7 +178,9 @@ def near_copy_groups(docs: DataFrame, words: int = 4, percent: int = 85, k: int
     met = (each.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
            .where("lo <> hi").select("token"))
     entries = written(each.join(met, "token").groupBy("token", "node").agg(F.first("n_shingles").alias("n")), "entries")
-    wanted = entries.select("node").distinct()
+    # Two similar sets share at least k elements of their prefixes, so other sets have no partner.
+    # (A set with fewer than k elements is similar only to its equal, which is the same node.)
+    wanted = entries.groupBy("node").count().where(F.col("count") >= k).select("node")
     known = F.coalesce("doc_id", F.lit(-2**63)).alias("id")
     one_each = found.groupBy("node").agg(F.min(known).alias("id")).join(wanted, "node").select("id").distinct()
     sets = written(source.select(known, "text").join(one_each, "id").select("text")
@@ -224,8 +238,9 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     groups = near_copy_groups(docs.select(key.alias("doc_id"), "text"), words, percent)
     kept = written(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("kept_id"))
                    .agg(F.count(F.lit(1)).alias("kept_rows")), "kept")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("kept_id"), F.xxhash64("text").alias("text_hash"))
+    # Both branches below read the same columns, so that Spark shuffles the texts once.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("kept_id"))
     once = rows.join(kept.where("kept_rows = 1").select("kept_id"), "kept_id", "left_semi")
     repeated = (rows.join(kept.where("kept_rows > 1").select("kept_id"), "kept_id", "left_semi")
-                .dropDuplicates(["kept_id", "text_hash"]))
+                .withColumn("text_hash", F.xxhash64("row.text")).dropDuplicates(["kept_id", "text_hash"]).drop("text_hash"))
     return once.unionByName(repeated).select("row.*")

@@ -1,7 +1,7 @@
 import random
 import re
 
-from tabreg.llm.shingle_join import near_copy_groups
+from tabreg.llm.shingle_join import near_copy_groups, without_near_copies
 
 
 def brute(rows, words=4, percent=85):
@@ -63,3 +63,14 @@ def test_odd_rows(spark):
     found = sorted(near_copy_groups(df).collect(), key=str)
     assert [tuple(r) for r in found] == [(4, 2, 4), (4, 3, 4), (4, 3, 4), (9, 0, 9), (None, 2, 4)]
     assert near_copy_groups(df.limit(0)).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(7, text, "a"), (3, text + " more", "b"), (3, text + " more", "b"), (None, text, "c"), (5, "quite another text with words", "d"),
+            (8, None, "e"), (9, "", "f"), (None, "a text without an id and partners", "g")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, node string")
+    kept = without_near_copies(df)
+    assert kept.columns == df.columns
+    assert sorted(r.node for r in kept.collect()) == ["b", "d", "e", "f", "g"]
+    assert without_near_copies(df.limit(0)).count() == 0
