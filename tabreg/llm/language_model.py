@@ -163,7 +163,8 @@ def score_by_language_models(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     vocabulary = spark.sparkContext.broadcast(np.sort(np.array([r.word for r in often], np.int64).view(np.uint64)))
 
     marks = wanted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
-    marked = docs.join(marks, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
+    # The ids can be as many as the texts, so the join is the same at every size.
+    marked = docs.join(marks.hint("merge"), "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
     counts = written(marked.mapInArrow(_pair_counts(vocabulary), "pair long, every long, wanted long")
                      .groupBy("pair").agg(F.sum("every").alias("every"), F.sum("wanted").alias("wanted")), "pairs")
     losses = written(_losses(counts), "losses")
