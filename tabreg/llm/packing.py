@@ -29,7 +29,7 @@ _LETTERS = "a-zªµºß-öø-ž"
 _PIECES = re.compile(rf"[{_LETTERS}]+|[0-9²³¹¼-¾]|'(?:[stmd]|re|ve|ll)|[^ \t\n\r{_LETTERS}0-9²³¹¼-¾]+")
 #: Texts with other characters (or with the tokenizer's special strings) go to it whole.
 _PLAIN = re.compile("[\t\n\r -~¡-ıĴ-ž]*")
-_CACHE_WORDS = 500_000
+_CACHE_WORDS = 100_000
 
 
 def _is_plain(text: str) -> bool:

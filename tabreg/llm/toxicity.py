@@ -15,13 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabreg.llm.store import written
 from tabreg.llm.texthash import LOWER, Texts, mix, range_hash, texts_of, words_of
@@ -162,22 +160,20 @@ def _features(texts: Texts, lexicon: tuple[np.ndarray, np.ndarray], part: np.nda
                      letters_in(_SIGN), words(mixed) / each, np.log1p(count)], 1)
 
 
-def _with_features(lexicon, keep_row: bool):
-    """``row`` (if kept), ``doc_id``, ``part`` and ``features`` of each ``row``."""
+def _features_of(lexicon):
+    """``FEATURES`` of a text, with the lexicon's weights for its part. Only texts go to Python and
+    only features come back. Not deterministic by name, so that a later filter doesn't run it twice."""
+    you = _word_names(SECOND_PERSON)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        you = _word_names(SECOND_PERSON)
-        for batch in batches:
-            part = batch.column("part").to_numpy().astype(np.int64)
-            found = [np.zeros((0, len(FEATURES)))]
-            for texts in texts_of(pc.struct_field(batch.column("row"), "text")):
-                found.append(_features(texts, lexicon.value, part[texts.first:texts.first + len(texts.starts)], you))
-            flat = np.concatenate(found)
-            features = pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1) * len(FEATURES), pa.int32()), pa.array(flat.ravel()))
-            kept = batch if keep_row else batch.drop_columns(["row"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, features], names=[*kept.schema.names, "features"])
+    @F.arrow_udf("array<double>")
+    def features(text: pa.Array, part: pa.Array) -> pa.Array:
+        parts, found = part.to_numpy(zero_copy_only=False), [np.zeros((0, len(FEATURES)))]
+        for texts in texts_of(text):
+            found.append(_features(texts, lexicon.value, parts[texts.first:texts.first + len(texts.starts)], you))
+        flat = np.concatenate(found)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1) * len(FEATURES), pa.int32()), pa.array(flat.ravel()))
 
-    return run
+    return features.asNondeterministic()
 
 
 def is_held_out(doc_id: Column | str) -> Column:
@@ -204,15 +200,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
     rows = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(known), "doc_id")
                    .select("text", "toxic", part.alias("part")), "labelled")
     lexicon = spark.sparkContext.broadcast(learn_lexicon(rows))
-    schema = "toxic int, part int, features array<double>"
-    learned = written(rows.select(F.struct("text").alias("row"), "toxic", "part").mapInArrow(_with_features(lexicon, False), schema)
-                      .coalesce(4).withColumn("features", array_to_vector("features")), "features")
+    features = _features_of(lexicon)
+    learned = written(rows.select("toxic", "part", array_to_vector(features("text", "part")).alias("features")).coalesce(4),
+                      "features")
     seen = {(r.part == 0, r.toxic): r["count"] for r in
             learned.groupBy((F.col("part") == 0).alias("part"), "toxic").count().collect()}
     n_toxic, n_clean = (sum(n for (_, t), n in seen.items() if t == k) for k in (1, 0))
 
-    everything = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                             F.lit(PARTS).alias("part"))
+    everything = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
     if not n_toxic or not n_clean:
         scored = everything.withColumn("score", F.lit(n_toxic / max(n_toxic + n_clean, 1)))
     else:
@@ -223,9 +218,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
         calibrated = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="likelihood").fit(
             trees.transform(learned.where("part = 0") if apart else learned)
             .select("toxic", vector_to_array("probability")[1].alias("raw")))
-        fields = T.StructType([*everything.schema][0 if keep_row else 1:]).add("features", T.ArrayType(T.DoubleType()))
-        found = everything.mapInArrow(_with_features(lexicon, keep_row), fields)
-        found = trees.transform(found.withColumn("features", array_to_vector("features")))
+        found = trees.transform(everything.withColumn("features", array_to_vector(features("row.text", F.lit(PARTS)))))
         found = calibrated.transform(found.withColumn("raw", vector_to_array("probability")[1]))
         # Calibration is flat in places; a small share of the raw value keeps the order there.
         scored = found.withColumn("score", 0.98 * F.col("likelihood") + 0.02 * F.col("raw"))
