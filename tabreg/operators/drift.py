@@ -25,14 +25,14 @@ def _bin_shares(binned: DataFrame) -> DataFrame:
     """(feature_name, bin, side, rows) -> per bin the floored shares of both sides."""
     counts = binned.groupBy("feature_name", "bin").agg(
         F.count_if(F.col("_side") == 0).alias("ref_rows"), F.count_if(F.col("_side") == 1).alias("new_rows"))
-    totals = binned.groupBy("feature_name").agg(
-        F.count_if(F.col("_side") == 0).alias("ref_total"), F.count_if(F.col("_side") == 1).alias("new_total"))
+    # Summed from the counts, so that the rows are read once.
+    totals = counts.groupBy("feature_name").agg(F.sum("ref_rows").alias("ref_total"), F.sum("new_rows").alias("new_total"))
     return counts.join(F.broadcast(totals), "feature_name")
 
 
 def _psi(shares: DataFrame, kind: str, floor: float) -> DataFrame:
-    r = F.greatest(F.col("ref_rows") / F.col("ref_total"), F.lit(floor))
-    n = F.greatest(F.col("new_rows") / F.col("new_total"), F.lit(floor))
+    r = F.greatest(F.try_divide("ref_rows", "ref_total"), F.lit(floor))
+    n = F.greatest(F.try_divide("new_rows", "new_total"), F.lit(floor))
     return shares.groupBy("feature_name").agg(
         F.count(F.lit(1)).cast("int").alias("bins"), F.sum((n - r) * F.log(n / r)).alias("psi")
     ).withColumn("kind", F.lit(kind))

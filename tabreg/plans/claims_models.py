@@ -24,7 +24,7 @@ from tabreg.functions.wide import double_columns, usable
 from tabreg.operators import dictionary as dic
 from tabreg.operators import models as M
 from tabreg.operators import persistence
-from tabreg.operators.prepare import LABEL
+from tabreg.operators.prepare import LABEL, split_column
 from tabreg.plans.claims_tables import load
 from tabreg.roles import ColumnRoles
 from tabreg.sources import csv
@@ -53,7 +53,9 @@ def _input_fingerprint(spark: SparkSession, base_dir: str) -> tuple:
     for table in ("claims_labeled", "claims_scoring"):
         hpath = spark._jvm.org.apache.hadoop.fs.Path(f"{base_dir}/{table}.parquet")
         fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-        for st in fs.listStatus(hpath):
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
             out.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
     return tuple(sorted(out))
 
@@ -79,9 +81,7 @@ def prepare(spark: SparkSession, base_dir: str, labeled_only_dictionary: bool =
     encoding = _ENCODINGS.get(key)
     if encoding is None:
         if labeled_only_dictionary:
-            from tabreg.operators.prepare import clean_condition, split_column
-
-            train_rows = lab.where(clean_condition(lab, roles)).where(split_column(roles.key) == "train")
+            train_rows = lab.where(M.clean_condition(lab, roles)).where(split_column(roles.key) == "train")
             dictionary = dic.category_dictionary([train_rows], cats)
         else:
             dictionary = dic.category_dictionary([lab, sco], cats)
@@ -139,7 +139,7 @@ def feature_vector_export(spark: SparkSession, base_dir: str, out_dir: str | Non
     ok = usable(p.roles.features, double_columns(p.scoring))
     rows = p.encoding.transform(p.scoring.where(ok))
     target = out_dir or f"{run_dir(spark, 'feature_vector_export')}/features"
-    rows.select(p.roles.key, vector_to_array("features").alias("features")).write.mode("overwrite").parquet(target)
+    rows.select(p.roles.key, vector_to_array("features").alias("features")).write.parquet(target)
     p.release()
     return spark.read.parquet(target)
 
@@ -190,12 +190,11 @@ def top_feature_importances(spark: SparkSession, base_dir: str, k: int = 10) ->
 
 
 def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predicted loss of every open claim under the default linear model."""
+    """Predicted loss of every open claim under the default linear model. The pass that scores
+    them also counts those without a price, as the observed metric ``open_claims``."""
     p = prepare(spark, base_dir)
     model = pipeline(p, fit_default(p, "linear"))
-    out = score(p, model)
-    log.info("open claims scored null: %d", out.where(F.col("loss").isNull()).count())
-    return out
+    return score(p, model).observe("open_claims", F.count_if(F.col("loss").isNull()).alias("without_price"))
 
 
 def model_reload_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -289,17 +288,17 @@ def run_model_job(spark: SparkSession, p: Prepared, kind: str, out_dir: str, str
     CSV, the fitted pipeline, the chosen parameters and (trees) importances."""
     best, fitted, fm = _tuned(spark, p, kind, folds)
     model = pipeline(p, fitted)
-    model.write().overwrite().save(f"{out_dir}/{kind}/model")
+    model.write().save(f"{out_dir}/{kind}/model")
     csv.write_csv(score(p, model, strict=strict), f"{out_dir}/{kind}/predictions")
     spark.createDataFrame([(kind, best.grid_id, k, float(v)) for k, v in best.params.items()],
                           "model string, grid_id bigint, param string, value double") \
-        .write.mode("overwrite").parquet(f"{out_dir}/{kind}/chosen_parameters")
+        .write.parquet(f"{out_dir}/{kind}/chosen_parameters")
     if fm is not None:
-        fm.write.mode("overwrite").parquet(f"{out_dir}/{kind}/cv_fold_metrics")
+        fm.write.parquet(f"{out_dir}/{kind}/cv_fold_metrics")
     if kind == "gbt":
-        importance_table(spark, p, fitted).write.mode("overwrite").parquet(f"{out_dir}/{kind}/importances")
+        importance_table(spark, p, fitted).write.parquet(f"{out_dir}/{kind}/importances")
     metrics = split_metrics(p, fitted, kind)
-    metrics.write.mode("overwrite").parquet(f"{out_dir}/{kind}/metrics")
+    metrics.write.parquet(f"{out_dir}/{kind}/metrics")
     return spark.read.parquet(f"{out_dir}/{kind}/metrics")
 
 
@@ -307,7 +306,7 @@ def _cleaning_report(p: Prepared, out_dir: str) -> None:
     from tabreg.operators.prepare import drop_report
 
     report = drop_report(p.labeled, p.roles)
-    report.write.mode("overwrite").parquet(f"{out_dir}/dropped_rows")
+    report.write.parquet(f"{out_dir}/dropped_rows")
     log.info("unusable labeled rows dropped: %s", report.first()["rows_removed"])
 
 
@@ -358,8 +357,8 @@ def claims_job_labeled_dictionary(spark: SparkSession, base_dir: str, out_dir: s
     out = out_dir or run_dir(spark, "claims_job_labeled_dictionary")
     p = prepare(spark, base_dir, labeled_only_dictionary=True)
     cats = p.roles.categorical_features
-    train_rows = p.labeled.join(_train(p).select(p.roles.key).distinct(), p.roles.key, "left_semi")
-    unseen_values(train_rows, p.scoring, cats).write.mode("overwrite").parquet(f"{out}/unseen_scoring_values")
+    train_rows = p.labeled.where(M.clean_condition(p.labeled, p.roles) & (split_column(p.roles.key) == "train"))
+    unseen_values(train_rows, p.scoring, cats).write.parquet(f"{out}/unseen_scoring_values")
     parts = [run_model_job(spark, p, kind, out, strict=False) for kind in ("linear", "gbt")]
     p.release()
     return parts[0].unionByName(parts[1])
@@ -526,13 +525,14 @@ def claims_model_refresh(spark: SparkSession, base_dir: str, model_path: str | N
 
 def claims_prediction_export(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                              single_file: bool = False) -> DataFrame:
-    """Write predicted loss per open claim as header CSV ('id,loss') and read it back."""
+    """Write each model's predicted loss per open claim as header CSV ('id,loss'), to the new
+    folders ``linear`` and ``gbt``, and read the linear model's back."""
     p = prepare(spark, base_dir)
-    model = pipeline(p, fit_default(p, "linear", _train(p)))
-    target = out_dir or f"{run_dir(spark, 'claims_prediction_export')}/linear"
-    preds = score(p, model)
-    csv.write_csv(preds, target, single_file=single_file)
-    return csv.read_csv(spark, target, preds.schema)
+    out = out_dir or run_dir(spark, "claims_prediction_export")
+    for kind, model in _job_models(spark, p).items():
+        preds = score(p, model)
+        csv.write_csv(preds, f"{out}/{kind}", single_file=single_file)
+    return csv.read_csv(spark, f"{out}/linear", preds.schema)
 
 
 def prediction_table_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:

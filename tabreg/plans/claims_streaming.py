@@ -33,7 +33,7 @@ def streaming_category_counts(spark: SparkSession, base_dir: str, out_dir: str |
     for _ in range(2):
         S.category_counts(_stream(spark, base_dir, LABELED, lab.schema), list(roles.categorical),
                           f"{out}/counts", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/counts")
+    return S.latest_counts(spark, f"{out}/counts")
 
 
 def claims_scoring_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -94,7 +94,7 @@ def dedupe_claims(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """Write each distinct labeled row once, then report per id what was kept."""
     lab, _, roles = load(spark, base_dir)
     target = out_dir or f"{run_dir(spark, 'dedupe_claims')}/claims_deduplicated"
-    quality.deduplicate(lab).write.mode("overwrite").parquet(target)
+    quality.deduplicate(lab).write.parquet(target)
     written = spark.read.parquet(target)
     return quality.dedupe_report(lab, written, roles.key)
 
@@ -160,7 +160,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def csv_sink(spark: SparkSession, base_dir: str, single_file: bool = False,
              out_dir: str | None = None) -> DataFrame:
-    """Overwrite a folder with (id, cont1) of the scoring table as header CSV and
+    """Write (id, cont1) of the scoring table to a new folder as header CSV and
     read it back with the same schema."""
     _, sco, roles = load(spark, base_dir)
     part = sco.select(roles.key, roles.continuous[0])
@@ -176,8 +176,10 @@ def rename_label(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepare.rename_label(lab, roles.label).select(roles.key, prepare.LABEL)
 
 
-def drop_null_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def drop_null_rows(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the usable labeled rows as a table for later steps; report how many went."""
     lab, _, roles = load(spark, base_dir)
+    prepare.drop_unusable(lab, roles).write.parquet(out_dir or f"{run_dir(spark, 'drop_null_rows')}/claims_usable")
     return prepare.drop_report(lab, roles)
 
 
@@ -238,7 +240,7 @@ def claims_dictionary_build(spark: SparkSession, base_dir: str, out_dir: str | N
     """Build the dictionaries over both tables and store them as a table."""
     lab, sco, roles = load(spark, base_dir)
     target = out_dir or f"{run_dir(spark, 'claims_dictionary_build')}/category_dictionary"
-    dic.category_dictionary([lab, sco], list(roles.categorical)).write.mode("overwrite").parquet(target)
+    dic.category_dictionary([lab, sco], list(roles.categorical)).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -275,7 +277,7 @@ def scoring_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None =
     flagged = (sco.join(unseen, roles.key, "left").select(roles.key, reason.alias("reason"))
                .where(F.col("reason").isNotNull()))
     target = out_dir or f"{run_dir(spark, 'scoring_quarantine')}/quarantine"
-    flagged.write.mode("overwrite").parquet(target)
+    flagged.write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -322,9 +324,11 @@ def claims_prepare_training_set(spark: SparkSession, base_dir: str, out_dir: str
     kept = prepare.drop_unusable(renamed, roles, prepare.LABEL)
     # One pass writes both sets; each lands in its own folder (set_name=train, set_name=validation).
     with_split = kept.withColumn("set_name", prepare.split_column(roles.key, seed, validation))
-    with_split.write.mode("overwrite").partitionBy("set_name").parquet(f"{out}/training_sets")
-    written = spark.read.parquet(f"{out}/training_sets")
-    sizes = written.groupBy("set_name").agg(F.count(F.lit(1)).alias("rows"))
+    with_split.write.partitionBy("set_name").parquet(f"{out}/training_sets")
+    written = spark.read.schema(with_split.schema).parquet(f"{out}/training_sets")
+    counts = written.agg(*[F.count_if(F.col("set_name") == n).alias(n) for n in ("train", "validation")])
+    sizes = counts.select(F.inline(F.array(*[F.struct(F.lit(n).alias("set_name"), F.col(n).alias("rows"))
+                                             for n in counts.columns])))
     report = prepare.drop_report(lab, roles)
     totals = report.select(F.inline(F.array(
         F.struct(F.lit("all").alias("set_name"), F.col("rows_in").alias("rows")),

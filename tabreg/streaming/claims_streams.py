@@ -9,13 +9,15 @@ it stopped, so rows are neither lost nor repeated.
   the first reason it is unusable), appended to one table partitioned by outcome
   through the exactly-once file sink.
 - ``category_counts``: running counts of every categorical value, kept in the
-  state store and written out whole after each micro-batch.
+  state store and written whole to a new folder after each micro-batch.
 - ``score_stream``: price arriving open claims with a fitted pipeline, appended
   through the file sink.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from pyspark.sql import types as T
 from tabreg.functions.wide import first_problem
 from tabreg.operators.models import predict
 from tabreg.roles import ColumnRoles
+from tabreg.sources.tables import names_in
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
@@ -52,19 +55,27 @@ def ingest_quality(stream: DataFrame, roles: ColumnRoles, out_path: str, checkpo
 
 def category_counts(stream: DataFrame, columns: list[str], out_path: str, checkpoint: str) -> None:
     """Keep (column_name, value, rows) counts over all arrivals in the state store
-    and rewrite the count table after each micro-batch; returns once drained."""
+    and write them to a new folder in ``out_path`` after each micro-batch; returns once drained.
+    Nothing is replaced, so a stopped write leaves the earlier counts in force."""
     counts = (stream.select(*columns).unpivot([], columns, "column_name", "value")
               .where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        batch.write.parquet(f"{out_path}/batch-{batch_id:012d}-{uuid.uuid4().hex}")
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def latest_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest complete counts that ``category_counts`` has written; no rows before the first."""
+    complete = [n for n in names_in(spark, out_path) if "_SUCCESS" in names_in(spark, f"{out_path}/{n}")]
+    schema = "column_name string, value string, rows bigint"
+    return spark.read.schema(schema).parquet(f"{out_path}/{complete[-1]}") if complete else spark.createDataFrame([], schema)
+
+
 def score_stream(stream: DataFrame, model: PipelineModel, roles: ColumnRoles, out_path: str,
                  checkpoint: str) -> None:
     """Append (key, loss) for every arriving open claim; unscorable rows get null."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabreg.operators import models as M
 from tabreg.operators import prices
-from tabreg.plans import claims_models, claims_streaming
+from tabreg.plans import claims_models, claims_streaming, claims_tables
 from tabreg.sources import csv
 from tabreg.streaming import claims_streams
 
@@ -36,7 +36,7 @@ def test_stream_takes_up_new_files(spark, tmp_path):
         spark.createDataFrame([(v,) for v in values], schema).write.mode("append").parquet(source)
         claims_streams.category_counts(claims_streams.read_stream(spark, source, schema), ["c"],
                                        f"{tmp_path}/counts", f"{tmp_path}/checkpoint")
-    assert {r.value: r.rows for r in spark.read.parquet(f"{tmp_path}/counts").collect()} == {"a": 1, "b": 2}
+    assert {r.value: r.rows for r in claims_streams.latest_counts(spark, f"{tmp_path}/counts").collect()} == {"a": 1, "b": 2}
 
 
 def test_prices_survive_a_stopped_merge(spark, tmp_path):
@@ -80,3 +80,28 @@ def test_shared_tree_fits_equal_separate_ones(spark, many_files):
             assert together[r.grid_id, r.fold].rmse == pytest.approx(r.rmse)
             assert r.train_rows + r.heldout_rows == p.design.count()
     p.release()
+
+
+def test_export_writes_both_models_and_replaces_nothing(spark, many_files, tmp_path):
+    out = str(tmp_path / "prices")
+    rows = claims_models.claims_prediction_export(spark, many_files, out).count()
+    assert rows == spark.read.parquet(f"{many_files}/claims_scoring.parquet").count()
+    assert csv.read_csv(spark, f"{out}/gbt").count() == rows
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        csv.write_csv(spark.range(1), f"{out}/linear")
+
+
+def test_usable_rows_and_training_sets_add_up(spark, many_files, tmp_path):
+    report = claims_tables.drop_null_rows(spark, many_files, str(tmp_path / "usable")).first()
+    assert spark.read.parquet(str(tmp_path / "usable")).count() == report.rows_out == report.rows_in - report.rows_removed
+    sizes = {r.set_name: r.rows for r in claims_tables.claims_prepare_training_set(spark, many_files).collect()}
+    assert sizes["train"] + sizes["validation"] == report.rows_out == sizes["all"] - sizes["dropped"]
+
+
+def test_training_sets_without_usable_rows_count_zero(spark, many_files, tmp_path):
+    for table in ("claims_labeled", "claims_scoring", "column_roles"):
+        rows = spark.read.parquet(f"{many_files}/{table}.parquet")
+        (rows.withColumn("loss", F.lit(None).cast("double")) if table == "claims_labeled" else rows).write.parquet(
+            f"{tmp_path}/{table}.parquet")
+    sizes = {r.set_name: r.rows for r in claims_tables.claims_prepare_training_set(spark, str(tmp_path)).collect()}
+    assert sizes["train"] == sizes["validation"] == 0 and sizes["all"] == sizes["dropped"] > 0
