@@ -2,8 +2,8 @@
 
 A text's terms are its pairs of neighbouring words. Each term's hash votes on every bit of
 the fingerprint, once for each time the term occurs; a bit is set where most votes are for
-one. Votes are counted in packed form: a long holds the counters of three bits, 21 bits
-wide each, so 42 sums give 126 bits.
+one. Votes are counted in packed form: a long holds the counters of two bits, 32 bits wide
+each. A string has less than 2**31 bytes and so less than 2**30 terms: no counter can spill.
 """
 
 from __future__ import annotations
@@ -11,26 +11,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LANE, WORD_BITS = 21, 63
+LANE, WORD_BITS = 32, 63
 BITS = 2 * WORD_BITS
-_ONE_EACH = 1 | 1 << LANE | 1 << 2 * LANE
 _SPACES = "[ \\t\\n\\u000B\\f\\r]+"
 
 
 def _votes() -> list[Column]:
-    """42 packed sums over the terms in ``w`` and ``v``."""
+    """Packed sums over the terms' hashes ``h``. Bit 63 isn't counted."""
     hashes = [F.col("h"), F.xxhash64("h", F.lit(7))]
-    return [F.sum(F.shiftrightunsigned(h, i).bitwiseAND(F.lit(_ONE_EACH))).alias(f"s{k}_{i}")
+    return [F.sum(F.shiftrightunsigned(h, i).bitwiseAND(F.lit(1 | 1 << LANE if i + LANE < WORD_BITS else 1))).alias(f"s{k}_{i}")
             for k, h in enumerate(hashes) for i in range(LANE)]
 
 
 def _bits(k: int) -> Column:
-    """63 bits from 21 packed sums: one where more than half of the ``n`` votes are ones."""
+    """63 bits from 32 packed sums: one where more than half of the ``n`` votes are ones."""
     out = F.lit(0).cast("long")
     for i in range(LANE):
-        for lane in range(3):
-            ones = F.shiftrightunsigned(f"s{k}_{i}", LANE * lane).bitwiseAND(F.lit((1 << LANE) - 1))
-            out = out.bitwiseOR(F.when(ones * 2 > F.col("n"), F.lit(1 << (i + LANE * lane))).otherwise(F.lit(0)))
+        for bit in range(i, WORD_BITS, LANE):
+            ones = F.shiftrightunsigned(f"s{k}_{i}", bit - i).bitwiseAND(F.lit((1 << LANE) - 1))
+            out = out.bitwiseOR(F.when(ones * 2 > F.col("n"), F.lit(1 << bit)).otherwise(F.lit(0)))
     return out
 
 
@@ -38,8 +37,7 @@ def fingerprints(texts: DataFrame, key: list[str], text: str = "text") -> DataFr
     """(``key``, ``f0``, ``f1``): the 126-bit fingerprint of ``text`` in two longs.
 
     ``key`` must tell the rows apart. Equal texts have equal fingerprints. A single word
-    is paired with nothing; a null text or one without words has 0 in both. Counters hold
-    two million terms; a longer text still has one fixed fingerprint, but a coarser one."""
+    is paired with nothing; a null text or one without words has 0 in both."""
     words = F.filter(F.split(F.coalesce(text, F.lit("")), _SPACES), lambda w: w != "")
     terms = (texts.select(*key, words.alias("words"))
              .select(*key, F.explode_outer(F.arrays_zip(F.col("words").alias("w"), F.slice(

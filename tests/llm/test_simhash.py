@@ -47,6 +47,14 @@ def test_votes_equal_a_plain_count(spark):
             assert f >> bit & 1 == (2 * ones > len(hashes))
 
 
+def test_votes_of_a_very_long_text(spark):
+    # The pair "a a" has nearly all votes, so it alone decides every bit.
+    df = spark.range(1).select("id", F.expr("repeat('a ', 2200000)").alias("text"))
+    pair = df.select(F.xxhash64(F.lit("a"), F.lit("a")).alias("h")).select("h", F.xxhash64("h", F.lit(7))).first()
+    got = fingerprints(df, ["id"]).first()
+    assert (got.f0, got.f1) == tuple(h & (1 << 63) - 1 for h in pair)
+
+
 def test_search_finds_all_within_the_radius(spark):
     rng = random.Random(8)
     prints = []
