@@ -1,13 +1,14 @@
 """Scores of texts by cross-entropy difference between two word-pair language models.
 
 The background model counts all texts, the target model those that are marked as examples of
-what is wanted. Both share one vocabulary: words that make up a least share of the corpus. Any
-other word is replaced by its shape (such as capitals, then signs), so its bound holds at any
-size. A text's score is its loss per token under the background model minus that under the
-target model; a text that resembles the target scores higher.
-
-Word pairs with a large share of all tokens have a bounded number and are looked up while the
-text is read. All others are looked up by a join, so the tables can grow with the corpus.
+what is wanted. Both share one vocabulary: all words that occur a few times in the corpus. Any
+rarer word is replaced by its shape (such as capitals, then signs). A text's score is its loss
+per token under the background model minus that under the target model; a text that resembles
+the target scores higher.
+
+Texts are read as pairs of word names (hashes), so no task needs the vocabulary, which grows
+with the corpus; joins tell which names are rare. Word pairs with a large share of all tokens
+have a bounded number and are looked up while the text is read, all others by a join.
 """
 
 from __future__ import annotations
@@ -21,23 +22,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.llm.store import written
-from tabreg.llm.texthash import Texts, mix, range_hash, texts_of, words_of
+from tabreg.llm.texthash import BASE, Texts, mix, range_hash, texts_of, words_of
 
-WORD_SHARE = 1e-4
+WORD_COUNT = 5
+WORD_SHARE = 1e-4  # enough in a small corpus, where it is less than WORD_COUNT
 PAIR_SHARE = 1e-5
 PAIR_WEIGHT = 0.7
 _SHAPES = 1000
+_SHAPE_BITS = 10
+_EDGE = _SHAPES
 _KIND = np.full(256, 4, np.uint8)
 _KIND[97:123] = _KIND[128:] = 1
 _KIND[65:91] = 2
 _KIND[48:58] = 3
 
 
-def _word_names(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    start, end, at = words_of(texts)
-    return start, end, at, mix(range_hash(texts.prefix(), start, end))
-
-
 def _shapes(texts: Texts, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A number for the sequence of kinds of characters in each word, runs taken as one."""
     kind = _KIND[texts.data]
@@ -49,71 +48,77 @@ def _shapes(texts: Texts, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return (mix(range_hash(runs.prefix(), before[start], before[end])) % np.uint64(_SHAPES)).astype(np.int64)
 
 
-def _pairs(texts: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's pairs of neighbouring tokens, its edges included, and the text of each pair."""
-    start, end, at, names = _word_names(texts)
-    ids = _shapes(texts, start, end)
-    if len(vocabulary):
-        spot = np.minimum(np.searchsorted(vocabulary, names), len(vocabulary) - 1)
-        ids = np.where(vocabulary[spot] == names, spot + _SHAPES + 1, ids)
-    tokens = np.insert(ids, at, _SHAPES)
-    return tokens[:-1] << 32 | tokens[1:], np.repeat(np.arange(len(at) - 1), np.diff(at) + 1)
+def _pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's pairs of neighbouring words by name, its edges included, and the text of each
+    pair. The lowest bits of a name are the word's shape."""
+    start, end, at = words_of(texts)
+    names = mix(range_hash(texts.prefix(), start, end)).view(np.int64) >> _SHAPE_BITS << _SHAPE_BITS
+    tokens = np.insert(names | _shapes(texts, start, end), at, _EDGE)
+    return tokens[:-1], tokens[1:], np.repeat(np.arange(len(at) - 1), np.diff(at) + 1)
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of a batch's words, and of all tokens under the null word. Words with less than a
-    tenth of the least share in a batch are left out; a count is too low by that much at most."""
-    for batch in batches:
-        names = np.concatenate([np.zeros(0, np.uint64), *(_word_names(t)[3] for t in texts_of(batch.column("text")))])
-        word, n = np.unique(names, return_counts=True)
-        often = n >= WORD_SHARE / 10 * len(names)
-        yield pa.RecordBatch.from_arrays([pa.array([None, *word[often].view(np.int64).tolist()], pa.int64()),
-                                          pa.array([len(names), *n[often].tolist()], pa.int64())], names=["word", "n"])
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One name for each pair."""
+    return mix(first.view(np.uint64) * np.uint64(BASE) + second.view(np.uint64)).view(np.int64)
 
 
-def _pair_counts(vocabulary):
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of a batch's pairs, over all its texts and over those of the target."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_target = batch.column("target").to_numpy(zero_copy_only=False)
-            parts = [(np.zeros(0, np.int64), np.zeros(0, bool))]
-            for texts in texts_of(batch.column("text")):
-                pairs, owner = _pairs(texts, vocabulary.value)
-                parts.append((pairs, is_target[texts.first + owner]))
-            pairs, target = (np.concatenate(x) for x in zip(*parts))
-            pair, spot = np.unique(pairs, return_inverse=True)
-            every, wanted = np.bincount(spot, minlength=len(pair)), np.bincount(spot[target], minlength=len(pair))
-            for a in range(0, len(pair), 100_000):
-                cut = slice(a, a + 100_000)
-                yield pa.RecordBatch.from_arrays([pa.array(pair[cut]), pa.array(every[cut]), pa.array(wanted[cut])],
-                                                 names=["pair", "every", "wanted"])
-
-    return run
+    for batch in batches:
+        is_target = batch.column("target").to_numpy(zero_copy_only=False)
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
+        for texts in texts_of(batch.column("text")):
+            first, second, owner = _pairs(texts)
+            parts.append((first, second, is_target[texts.first + owner]))
+        first, second, target = (np.concatenate(x) for x in zip(*parts))
+        pair, at, spot = np.unique(_joined(first, second), return_index=True, return_inverse=True)
+        every, wanted = np.bincount(spot, minlength=len(pair)), np.bincount(spot[target], minlength=len(pair))
+        columns = [pair, first[at], second[at], every, wanted]
+        for a in range(0, len(pair), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c[a:a + 100_000]) for c in columns],
+                                             names=["pair", "first", "second", "every", "wanted"])
+
+
+def _vocabulary(counts: DataFrame) -> DataFrame:
+    """(``word``, ``token``, ``every``, ``wanted``): what each word counts as, a rare one as its
+    shape, and how often that token occurs. Each word is the first of a pair once each time."""
+    sums = [F.sum(c).alias(c) for c in ("every", "wanted")]
+    words = written(counts.groupBy(F.col("first").alias("word")).agg(*sums), "words")
+    total = words.where(F.col("word") != _EDGE).agg(F.sum("every")).first()[0] or 0
+    is_rare = (F.col("every") < min(WORD_COUNT, WORD_SHARE * total)) & (F.col("word") != _EDGE)
+    shape = F.col("word").bitwiseAND(F.lit((1 << _SHAPE_BITS) - 1))
+    shapes = words.where(is_rare).groupBy(shape.alias("token")).agg(*sums)
+    rare = words.where(is_rare).select("word", shape.alias("token")).join(F.broadcast(shapes), "token")
+    return written(words.where(~is_rare).withColumn("token", F.col("word")).unionByName(rare), "vocabulary")
 
 
 def _losses(counts: DataFrame) -> DataFrame:
     """(``pair``, ``every``, ``background``, ``target``): the loss of a pair's second token after
     the first. A part of the likelihood comes from the second token alone."""
-    first, second = F.shiftright("pair", 32), F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))
-    counts = counts.withColumn("first", first).withColumn("second", second)
-    sums = [F.sum(c).alias(c) for c in ("every", "wanted")]
-    # One row for each token of the vocabulary, whose size is bounded.
-    heads = counts.groupBy("first").agg(*sums).withColumnsRenamed({"every": "every_first", "wanted": "wanted_first"})
-    tails = written(counts.groupBy("second").agg(*sums), "tokens")
-    total = tails.agg(*sums, F.count(F.lit(1)).alias("tokens")).first()
-    tails = tails.withColumnsRenamed({"every": "every_second", "wanted": "wanted_second"})
+    vocabulary = _vocabulary(counts)
+    total = (vocabulary.select("token", "every", "wanted").distinct()
+             .agg(F.sum("every").alias("every"), F.sum("wanted").alias("wanted"), F.count(F.lit(1)).alias("tokens")).first())
+
+    def side(name: str) -> DataFrame:
+        return vocabulary.select(F.col("word").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("token", "every", "wanted")))
+
+    pairs = written(counts.join(side("first"), "first").join(side("second"), "second").drop("first", "second"), "tokens")
+    # Pairs that hold a shape stand for several pairs of words.
+    tokens, has_shape = ["token_first", "token_second"], F.col("token_first").between(0, _SHAPES - 1) | F.col("token_second").between(0, _SHAPES - 1)
+    shaped = pairs.where(has_shape)
+    sums = shaped.groupBy(*tokens).agg(F.sum("every").alias("every_pair"), F.sum("wanted").alias("wanted_pair"))
+    plain = pairs.where(~has_shape).withColumn("every_pair", F.col("every")).withColumn("wanted_pair", F.col("wanted"))
 
     def loss(c: str) -> Column:
         alone = (F.col(f"{c}_second") + 1) / F.lit((total[c] or 0) + total.tokens + 1)
-        after = F.coalesce(F.try_divide(F.col(c), F.col(f"{c}_first")), F.lit(0.0))
+        after = F.coalesce(F.try_divide(F.col(f"{c}_pair"), F.col(f"{c}_first")), F.lit(0.0))
         return -F.log(PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone)
 
-    return (counts.join(F.broadcast(heads), "first").join(F.broadcast(tails), "second")
+    return (plain.unionByName(shaped.join(sums, tokens))
             .select("pair", "every", loss("every").alias("background"), loss("wanted").alias("target")))
 
 
-def _read_losses(vocabulary, frequent):
+def _read_losses(frequent):
     """Per text the losses of its frequent pairs, and its other pairs with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +127,8 @@ def _read_losses(vocabulary, frequent):
         for batch in batches:
             for texts in texts_of(batch.column("text")):
                 size = len(texts.starts)
-                pairs, owner = _pairs(texts, vocabulary.value)
+                *pairs, owner = _pairs(texts)
+                pairs = _joined(*pairs)
                 spot = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
                 hit = known[spot] == pairs if len(known) else np.zeros(len(pairs), bool)
                 sums = [np.bincount(owner[hit], x[spot[hit]], size).astype(float) for x in (background, target)]
@@ -156,23 +162,17 @@ def score_by_language_models(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     the target model. Other columns are ignored. No rows give no rows."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    words = docs.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = written(words, "words")
-    total = words.where("word is null").agg(F.sum("n")).first()[0] or 0
-    often = words.where("word is not null").where(F.col("n") >= WORD_SHARE * total).select("word").toLocalIterator()
-    vocabulary = spark.sparkContext.broadcast(np.sort(np.array([r.word for r in often], np.int64).view(np.uint64)))
-
     marks = wanted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
     # The ids can be as many as the texts, so the join is the same at every size.
     marked = docs.join(marks.hint("merge"), "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    counts = written(marked.mapInArrow(_pair_counts(vocabulary), "pair long, every long, wanted long")
-                     .groupBy("pair").agg(F.sum("every").alias("every"), F.sum("wanted").alias("wanted")), "pairs")
+    counts = written(marked.mapInArrow(_pair_counts, "pair long, first long, second long, every long, wanted long")
+                     .groupBy("pair", "first", "second").agg(F.sum("every").alias("every"), F.sum("wanted").alias("wanted")), "pairs")
     losses = written(_losses(counts), "losses")
     least = PAIR_SHARE * (counts.agg(F.sum("every")).first()[0] or 0)
     is_frequent = F.col("every") >= least
     top = sorted((r.pair, r.background, r.target) for r in losses.where(is_frequent).toLocalIterator())
     columns = [np.array(x, t) for x, t in zip(zip(*top) if top else ([], [], []), (np.int64, float, float))]
-    read = written(docs.mapInArrow(_read_losses(vocabulary, spark.sparkContext.broadcast(columns)),
+    read = written(docs.mapInArrow(_read_losses(spark.sparkContext.broadcast(columns)),
                                    "row long, doc_id long, n_tokens long, background double, target double, "
                                    "pairs array<long>, times array<int>"), "read")
     rest = (read.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("p")).select("row", "p.pairs", "p.times")

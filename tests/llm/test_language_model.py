@@ -57,6 +57,17 @@ def test_unseen_texts_like_the_target_score_higher(spark):
     assert sum(a > b for a in good for b in bad) > 0.95 * len(good) * len(bad)
 
 
+def test_rare_subject_words_tell_texts_apart(spark):
+    # Each subject word is less than a ten-thousandth of all words, and all have one shape.
+    def text(i):
+        return " ".join(f"{'good' if i % 2 else 'other'}{i // 2 % 40} of the" for _ in range(3)) if i < 800 else "of the " * 500
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(1200)], "doc_id long, text string")
+    wanted = spark.createDataFrame([(i,) for i in range(1, 400, 2)], "doc_id long")
+    new = [(r.score, r.doc_id % 2) for r in score_by_language_models(docs, wanted).collect() if 400 <= r.doc_id < 800]
+    assert min(s for s, good in new if good) > max(s for s, good in new if not good)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (1, None), (None, "a b"), (2, "")], "doc_id long, text string")
     for wanted in (docs.select("doc_id"), docs.select("doc_id").limit(0)):
