@@ -6,6 +6,8 @@ other licences as the unknown class, and from ordinary paragraphs of the corpus.
 probabilities are calibrated on varied templates it hasn't seen. A family is named only if its
 calibrated probability says so and one of its templates resembles the paragraph. A paragraph that
 resembles no template at all isn't a notice.
+
+A paragraph is a line, or several neighbouring lines over which a notice is wrapped.
 """
 
 from __future__ import annotations
@@ -34,7 +36,8 @@ _BETWEEN[48:58] = _BETWEEN[65:91] = _BETWEEN[97:123] = _BETWEEN[128:] = False
 @dataclass
 class Paragraphs:
     """Lines of a run of texts: bounds in bytes, owning text, number of words, and the n-grams
-    with the line each is in."""
+    with the line each is in. Also the line of each word, and all pairs of neighbouring words,
+    those that span a line break included."""
 
     start: np.ndarray
     end: np.ndarray
@@ -42,6 +45,8 @@ class Paragraphs:
     size: np.ndarray
     grams: np.ndarray
     line: np.ndarray
+    word_line: np.ndarray
+    pairs: np.ndarray
 
 
 def paragraphs_of(texts: Texts) -> Paragraphs:
@@ -51,15 +56,16 @@ def paragraphs_of(texts: Texts) -> Paragraphs:
     before = np.searchsorted(breaks, start)
     line = before + np.repeat(np.arange(len(at) - 1), np.diff(at))
     count = len(breaks) + len(texts.starts)
-    grams, lines, joined = [words], [line], words
+    grams, lines, joined, pairs = [words], [line], words, words[:0]
     for n in (1, 2):
         joined = mix(joined[:-1] * np.uint64(BASE) + words[n:])
+        pairs = joined if n == 1 else pairs
         whole = line[n:] == line[:-n]
         grams.append(joined[whole])
         lines.append(line[n:][whole])
     owner = np.repeat(np.arange(len(texts.starts)), np.diff(np.searchsorted(breaks, np.append(texts.starts, len(texts.data)))) + 1)
     return Paragraphs(np.sort(np.append(texts.starts, breaks + 1)), np.sort(np.append(texts.ends, breaks)), owner,
-                      np.bincount(line, minlength=count), np.concatenate(grams), np.concatenate(lines))
+                      np.bincount(line, minlength=count), np.concatenate(grams), np.concatenate(lines), line, pairs)
 
 
 def _lines(lines: list[str]) -> Paragraphs:
@@ -84,6 +90,60 @@ def template_likeness(text: str, *families: str) -> float:
     return max(len(own & pairs) / len(pairs) for family in families for pairs in _template_pairs(family))
 
 
+@lru_cache
+def _template_index() -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sorted word pairs of all templates, and for each template which of them it holds."""
+    sets = [np.array(sorted(pairs), np.uint64) for family in CLASSES[1:] for pairs in _template_pairs(family)]
+    known = np.unique(np.concatenate(sets))
+    return known, [np.isin(known, pairs) for pairs in sets]
+
+
+def wrapped_paragraphs(found: Paragraphs) -> list[tuple[int, int]]:
+    """First and last line of all places where neighbouring lines together hold half of a
+    template's word pairs close to each other. Blank lines end a paragraph."""
+    known, templates = _template_index()
+    new = found.size == 0
+    new[1:] |= found.text[1:] != found.text[:-1]
+    block, line = np.cumsum(new), found.word_line
+    at = np.minimum(np.searchsorted(known, found.pairs), len(known) - 1)
+    hits = np.flatnonzero((known[at] == found.pairs) & (block[line[1:]] == block[line[:-1]]))
+    places = set()
+    for holds in templates:
+        place, size = hits[holds[at[hits]]], int(holds.sum())
+        half = (size + 1) // 2
+        first, last = place[:max(len(place) - half + 1, 0)], place[half - 1:] + 1
+        near = (last - first <= 2 * size + 4) & (block[line[first]] == block[line[last]])
+        first, last = first[near], last[near]
+        if len(first):
+            apart = first[1:] > last[:-1]
+            a, b = line[first[np.append(True, apart)]], line[last[np.append(apart, True)]]
+            places.update(zip(a[a < b].tolist(), b[a < b].tolist()))
+    return sorted(places)
+
+
+def _text(texts: Texts, found: Paragraphs, first: int, last: int) -> str:
+    return texts.data[found.start[first]:found.end[last]].tobytes().decode()
+
+
+def _ordinary_lines(column: pa.Array) -> set[str]:
+    """Lines that aren't blank or a part of a wrapped notice."""
+    out = set()
+    for texts in texts_of(column):
+        found = paragraphs_of(texts)
+        usual = found.size > 0
+        for a, b in wrapped_paragraphs(found):
+            if template_likeness(_text(texts, found, a, b), *TEMPLATES) >= 0.5:
+                usual[a:b + 1] = False
+        out.update(_text(texts, found, i, i) for i in np.flatnonzero(usual).tolist())
+    return out
+
+
+def _pairs_held(text: str, family: str) -> int:
+    """The largest number of a template's word pairs that the text holds."""
+    own = _word_pairs(text)
+    return max(len(own & pairs) for pairs in _template_pairs(family))
+
+
 def _varied(notice: str, prose: list[str], rng: random.Random) -> str:
     """The notice with some words left out, and at times with ordinary words around it. Ordinary
     words also stand for names."""
@@ -128,7 +188,7 @@ def train(docs: DataFrame, sample_docs: int = 300, sample_lines: int = 3000, var
     ids = [r.doc_id for r in docs.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
            .limit(sample_docs).collect()]
     texts = docs.where(F.col("doc_id").isin(ids)).select("text").limit(2 * sample_docs).collect() if ids else []
-    prose = sorted({line for r in texts for line in (r.text or "").split("\n") if line.strip()})
+    prose = sorted(_ordinary_lines(pa.array([r.text for r in texts], pa.string())))
     rng.shuffle(prose)
     prose = [p for p in prose[:sample_lines] if template_likeness(p, *TEMPLATES) < 0.5]
     rows = [(CLASSES.index(f), _varied(t, prose, rng)) for f, ts in TEMPLATES.items() for t in ts for _ in range(variants)]
@@ -158,6 +218,18 @@ def train(docs: DataFrame, sample_docs: int = 300, sample_lines: int = 3000, var
     return Classifier(grams, weights * scale, intercepts * scale)
 
 
+def _judged(likely: np.ndarray, text: str) -> tuple[str, float, float] | None:
+    """Family, probability and likeness of a paragraph, if it is a notice."""
+    if likely[0] >= 0.5:
+        return None
+    best = 2 + int(likely[2:].argmax())
+    likeness = template_likeness(text, CLASSES[best])
+    named = likely[best] >= 0.5 and likeness >= 0.5
+    if not named and template_likeness(text, CLASSES[best], UNKNOWN) < 0.5:
+        return None
+    return CLASSES[best] if named else UNKNOWN, float(likely[best]), likeness
+
+
 def _notices(classifier):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = classifier.value
@@ -167,15 +239,24 @@ def _notices(classifier):
                 found = paragraphs_of(texts)
                 likely = model.probabilities(found)
                 first = np.searchsorted(found.text, np.arange(len(texts.starts)))
-                for i in np.flatnonzero((likely[:, 0] < 0.5) & (found.size > 0)).tolist():
-                    text = texts.data[found.start[i]:found.end[i]].tobytes().decode()
-                    best = 2 + int(likely[i, 2:].argmax())
-                    likeness = template_likeness(text, CLASSES[best])
-                    named = likely[i, best] >= 0.5 and likeness >= 0.5
-                    if not named and template_likeness(text, CLASSES[best], UNKNOWN) < 0.5:
-                        continue
-                    rows.append((docs[texts.first + found.text[i]], i - int(first[found.text[i]]), text,
-                                 CLASSES[best] if named else UNKNOWN, float(likely[i, best]), likeness))
+                places = [(i, i) for i in np.flatnonzero((likely[:, 0] < 0.5) & (found.size > 0)).tolist()]
+                odds = [likely[i] for i, _ in places]
+                if wrapped := wrapped_paragraphs(found):
+                    odds += [*model.probabilities(_lines([_text(texts, found, a, b) for a, b in wrapped]))]
+                notices = []
+                for (a, b), p in zip(places + wrapped, odds):
+                    text = _text(texts, found, a, b)
+                    if verdict := _judged(p, text):
+                        held = _pairs_held(text, verdict[0])
+                        # A notice in one line isn't widened for a chance pair in the next.
+                        if a == b or max(_pairs_held(x, verdict[0]) for x in text.split("\n")) < 0.75 * held:
+                            notices.append((-held, b - a, a, text, verdict))
+                # Of places that overlap, the one that holds most of a template is the notice.
+                taken = np.zeros(len(found.start), bool)
+                for _, more, a, text, verdict in sorted(notices):
+                    if not taken[a:a + more + 1].any():
+                        taken[a:a + more + 1] = True
+                        rows.append((docs[texts.first + found.text[a]], a - int(first[found.text[a]]), text, *verdict))
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 6, kinds)],
                                              names=["doc_id", "paragraph", "text", "family", "probability", "likeness"])
@@ -186,7 +267,7 @@ def _notices(classifier):
 def license_notices(docs: DataFrame) -> DataFrame:
     """Paragraphs of ``docs`` (``doc_id``, ``text``) that state a licence.
 
-    Returns per notice ``doc_id``, ``paragraph`` (number of the line, from 0), its ``text``, the
+    Returns per notice ``doc_id``, ``paragraph`` (number of its first line, from 0), its ``text``, the
     ``family``, and the calibrated ``probability`` and template ``likeness`` of the nearest family.
     A notice of which no family is sure has the family ``unknown``. A null or empty text has no
     notices. Repeated rows give theirs each; ids may be null. Other columns are ignored. No rows

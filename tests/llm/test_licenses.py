@@ -31,3 +31,25 @@ def test_notices_are_found_and_named(spark):
     assert found == truth
     assert all(r.text == notices[r.family] for r in out if r.doc_id is not None)
     assert license_notices(df.limit(0)).count() == 0
+
+
+def test_notices_wrapped_over_lines(spark):
+    # The usual headers of three licences, wrapped at 80 columns; the names in them are made up.
+    notices = {
+        "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell""",
+        "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+        "GPL": """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""}
+    rng = random.Random(3)
+    prose = [" ".join(f"w{rng.randrange(500)}ing" for _ in range(12)) for _ in range(60)]
+    rows = [(i, f"{prose[i]}\n\n{text}\n\n{prose[i + 20]}") for i, text in enumerate(notices.values())]
+    rows += [(i, "\n".join(prose[i:i + 5])) for i in range(3, 50)]
+    found = license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(i, 2, f) for i, f in enumerate(notices)]
+    assert all(notices[r.family].startswith(r.text) and "\n" in r.text for r in found)
