@@ -1,11 +1,11 @@
 """Removal of every byte that lies in a long string seen earlier in the corpus.
 
-The work is a suffix sort of bounded depth (``length``, 100 bytes), done by induction:
+Blocks of text are named by window minima; suffixes are neither sorted nor compared by
+common prefixes. A repeated string has at least ``length`` (100) bytes:
 
-1. Only a sample of suffixes is named and sorted: the local minima. In each window of
-   ``length`` bytes the ``k``-byte string with the smallest hash is the window's minimum,
-   so equal windows have equal minima wherever they stand. Neighbouring windows with the
-   same minimum form one block, about one row for every 35 bytes.
+1. In each window of ``length`` bytes the ``k``-byte string with the smallest hash is the
+   window's minimum, so equal windows have equal minima wherever they stand. Neighbouring
+   windows with the same minimum form one block, about one row for every 35 bytes.
 2. Spark sorts the tuples (minimum, name of the block's bytes, document, place). The sort
    spills to disk, so its size isn't bound by memory. One pass over the sorted tuples sees
    which blocks stand earlier too; all their windows are repeated.
