@@ -96,19 +96,17 @@ def _weights(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.log(toxic_share / clean_share)
 
 
-def learn_lexicon(rows: DataFrame, least_texts: int = 3, least_share: float = 0.01,
-                  least_weight: float = 2.0) -> tuple[np.ndarray, np.ndarray]:
+def learn_lexicon(rows: DataFrame, least_texts: int = 3, least_weight: float = 2.0) -> tuple[np.ndarray, np.ndarray]:
     """Sorted terms, and their weights: a column for each part that is left out, then one for
-    all ``rows`` (``text``, ``toxic``, ``part``). A term must be in ``least_share`` of the toxic
-    texts, so there are at most (mean terms of a text / ``least_share``) terms."""
+    all ``rows`` (``text``, ``toxic``, ``part``). A term must be in ``least_texts`` toxic texts.
+    The caller bounds the number of rows, and so that of terms."""
     spark = rows.sparkSession
     sizes = np.zeros((PARTS, 2))
     for r in rows.groupBy("part", "toxic").count().collect():
         sizes[r.part, r.toxic] = r["count"]
-    least = max(least_texts, least_share * sizes[:, 1].sum())
     schema = "key long, term long, n long"
     often = (rows.where("toxic = 1").mapInArrow(_term_counts(None), schema)
-             .groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("term"))
+             .groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n") >= least_texts).select("term"))
     terms = np.sort(np.array([r.term for r in often.toLocalIterator()], np.int64).view(np.uint64))
     counts = np.zeros((PARTS, 2, len(terms)))
     found = rows.mapInArrow(_term_counts(spark.sparkContext.broadcast(terms)), schema)

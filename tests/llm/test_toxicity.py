@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tabreg.llm.toxicity import score_toxicity, without_toxic
+from tabreg.llm.toxicity import learn_lexicon, score_toxicity, without_toxic
 
 # Made-up words that stand for insults in this test.
 INSULTS = ["glorbak", "snivvle", "drungo"]
@@ -53,3 +53,10 @@ def test_labels_of_one_kind_or_none(tables):
     assert {r.score for r in score_toxicity(docs, labels.where("toxic = 1")).collect()} == {1.0}
     assert {r.score for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
     assert score_toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_lexicon_holds_rare_terms(spark):
+    # Made-up texts: three of 400 toxic ones hold a word that no clean one holds.
+    rows = [("some usual words" + " zorblax" * (i < 3), int(i < 400), i % 4) for i in range(4400)]
+    terms, weights = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int, part int"))
+    assert len(terms) and (weights[:, -1] >= 2).all()
