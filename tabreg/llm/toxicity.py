@@ -65,6 +65,14 @@ def _word_names(words: tuple[str, ...]) -> np.ndarray:
     return np.unique(np.concatenate([_terms(t)[3][-1] for t in texts_of(pa.array(words))]))
 
 
+def _find(names: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The place of each of ``terms`` in the sorted ``names``, or -1."""
+    if not len(names):
+        return np.full(len(terms), -1)
+    at = np.minimum(np.searchsorted(names, terms), len(names) - 1)
+    return np.where(names[at] == terms, at, -1)
+
+
 def _term_counts(wanted):
     """Texts of a batch that hold each term, by part and label: all terms of toxic texts, or
     only the terms ``wanted`` of every text."""
@@ -78,7 +86,7 @@ def _term_counts(wanted):
                 for i, row in enumerate(range(texts.first, texts.first + len(texts.starts))):
                     a, b = np.searchsorted(owner, [i, i + 1])
                     own = np.unique(terms[:, a:b])
-                    held.setdefault(group[row], []).append(own if wanted is None else np.intersect1d(own, wanted.value))
+                    held.setdefault(group[row], []).append(own if wanted is None else own[_find(wanted.value, own) >= 0])
             for key, parts in held.items():
                 term, n = np.unique(np.concatenate(parts), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
@@ -124,11 +132,10 @@ def _features(texts: Texts, lexicon: tuple[np.ndarray, np.ndarray], part: np.nda
     n_texts = len(texts.starts)
     start, end, owner, terms = _terms(texts)
     weight = np.zeros(len(start))
-    if len(names):
-        for row in terms:
-            at = np.minimum(np.searchsorted(names, row), len(names) - 1)
-            hit = np.flatnonzero(names[at] == row)
-            weight[hit] = np.maximum(weight[hit], weights[at[hit], part[owner[hit]]])
+    for row in terms:
+        at = _find(names, row)
+        hit = np.flatnonzero(at >= 0)
+        weight[hit] = np.maximum(weight[hit], weights[at[hit], part[owner[hit]]])
     hit = weight > 0
     is_you = np.isin(terms[-1], you)
     near = np.cumsum(np.concatenate([np.zeros(NEAR_WORDS + 1), is_you, np.zeros(NEAR_WORDS)]))
