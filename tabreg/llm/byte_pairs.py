@@ -245,7 +245,7 @@ def _in_parts(column: pa.Array) -> Iterator[Texts]:
     visible ASCII character, where a word begins whatever stands around it."""
     for texts in texts_of(column):
         data, at = texts.data, 0
-        if len(data) > _LONG_TEXT:
+        if len(data) > _LONG_TEXT and len(texts.starts) == 1:
             blanks = np.flatnonzero((data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)) + 1
             while (k := np.searchsorted(blanks, at + _LONG_TEXT)) < len(blanks):
                 yield Texts(texts.first, data[at:blanks[k]], np.array([0]), np.array([blanks[k] - at]))

@@ -53,11 +53,10 @@ def test_long_and_short_words_are_merged_alike(encoder):
 
 def test_long_texts_are_cut_without_effect(encoder, monkeypatch):
     rng = random.Random(4)
-    monkeypatch.setattr("tabreg.llm.texthash._SLICE_BYTES", 1000)
-    texts = [" ".join(rng.choices(["It's", "\n", "", "42", "one", "<|endoftext|>", "é."], k=60_000)), "short"]
-    whole = ids_of(encoder, texts)
+    text = [" ".join(rng.choices(["It's", "\n", "", "42", "one", "<|endoftext|>", "é."], k=60_000))]
+    whole = ids_of(encoder, text)
     monkeypatch.setattr(byte_pairs, "_LONG_TEXT", 5000)
-    assert ids_of(encoder, texts) == whole
+    assert ids_of(encoder, text) == whole
 
 
 def test_unknown_ids_and_broken_characters(library, encoder):
