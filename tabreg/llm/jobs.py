@@ -17,6 +17,7 @@ from tabreg.llm.shingle_join import near_copy_groups
 from tabreg.llm.simhash import compare_with_edits
 from tabreg.llm.store import written
 from tabreg.llm.toxicity import is_held_out, score_toxicity
+from tabreg.llm.vector_codes import codebook_checksum, compress
 from tabreg.sources.tables import read_table
 
 
@@ -83,3 +84,12 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     both = decode(encode(read_table(spark, folder, "documents")))
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each vector in eight bytes, how far is that from it, and which labels lose most?"""
+    codes, codebooks = compress(read_table(spark, folder, "embeddings"), by="label")
+    codes = written(codes, "vector-codes")
+    by_label = codes.groupBy(F.col("group").alias("label")).agg(F.sum("error").alias("label_error"))
+    return (codes.join(by_label, F.col("group").eqNullSafe(F.col("label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(codebook_checksum(codebooks)).alias("codebooks_sha256")))
