@@ -31,6 +31,7 @@ SHORT_WORD = 48
 _NO_RANK = np.iinfo(np.int64).max
 _CACHE_WORDS = 300_000
 _LONG_TEXT = 1 << 21
+_ROWS = 1000
 _LETTER, _DIGIT, _SPACE, _SIGN = range(4)
 #: Endings that are words of their own after an apostrophe.
 _ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")
@@ -264,9 +265,10 @@ def _vocabulary(tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_dir: str | None = None, decoded: bool = False) -> DataFrame:
     """The token ids of each text of ``docs`` (``doc_id``, ``text``): ``doc_id`` and ``ids``, which
-    holds unsigned 32-bit little-endian integers.
+    holds unsigned 32-bit little-endian integers; with ``decoded`` also the text that the ids give, as
+    ``text``, without a second trip to Python.
 
     ``tokenizer_dir`` holds the vocabulary file and defaults to the setting TOKENIZER_DIR; executors
     read it too. A special token's name in a text becomes that token. A null or empty text has no
@@ -276,10 +278,16 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = pa.array(_encoder(path).encode(batch.column("text")), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary")
+            for at in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(at, _ROWS)
+                ids = _encoder(path).encode(part.column("text"))
+                columns = {"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.binary())}
+                if decoded:
+                    columns["text"] = pa.array(map(_encoder(path).decode, ids), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+            .mapInArrow(run, "doc_id long, ids binary" + (", text string" if decoded else "")))
 
 
 def decode(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

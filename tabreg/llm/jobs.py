@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.llm.byte_pairs import decode, encode
+from tabreg.llm.byte_pairs import encode
 from tabreg.llm.language_model import score_by_language_models
 from tabreg.llm.licenses import license_notices
 from tabreg.llm.mixing import count_tokens, mix_sources
@@ -81,7 +81,7 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens has each document, and do its ids give its text back? Checksums of the ids
     and of the decoded text stand for both."""
-    both = decode(encode(read_table(spark, folder, "documents")))
+    both = encode(read_table(spark, folder, "documents"), decoded=True)
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 

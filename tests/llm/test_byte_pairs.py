@@ -67,6 +67,7 @@ def test_unknown_ids_and_broken_characters(library, encoder):
 def test_round_trip_of_a_table(spark):
     rows = [(1, "It's one"), (1, "It's one"), (2, None), (3, ""), (None, "lone row"), (4, "long text, " * 20000)]
     docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, ids int").repartition(3)
-    back = decode(encode(docs)).collect()
+    back = encode(docs, decoded=True).collect()
+    assert sorted(back, key=str) == sorted(decode(encode(docs)).collect(), key=str)
     assert sorted(((r.doc_id, r.text) for r in back), key=str) == sorted(((d, t or "") for d, t in rows), key=str)
     assert decode(encode(docs.limit(0))).count() == 0
