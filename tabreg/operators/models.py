@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.functions.wide import double_columns, usable
-from tabreg.operators.dictionary import feature_assembler, indexer_from_dictionary
+from tabreg.operators.dictionary import MODEL_LEVELS, feature_assembler, indexer_from_dictionary
 from tabreg.operators.prepare import LABEL, clean_condition, fold_column, split_column
 from tabreg.roles import ColumnRoles, encoded_name
 
@@ -65,12 +66,13 @@ def make_estimator(model: str, params: dict):
 
 
 def grid_points(grid: DataFrame, model: str | None = None) -> list[GridPoint]:
-    """Grid points of a tuning table (one row per point; a parameter grid is small)."""
+    """Grid points of a tuning table (one row per point; a parameter grid is small). A null
+    setting takes its default."""
     rows = grid.where(F.col("model") == model).collect() if model else grid.collect()
     points = []
     for r in sorted(rows, key=lambda r: r["grid_id"]):
         params = {k: r[k] for k in GRID_PARAMS[r["model"]] if r[k] is not None}
-        points.append(GridPoint(int(r["grid_id"]), r["model"], params))
+        points.append(GridPoint(int(r["grid_id"]), r["model"], {**default_point(r["model"]).params, **params}))
     return points
 
 
@@ -80,10 +82,12 @@ def default_point(model: str) -> GridPoint:
 
 @dataclass
 class Encoding:
-    """The fitted feature stages: dictionary indexer and vector assembler."""
+    """The fitted feature stages: dictionary indexer and vector assembler. ``complete`` says that the
+    dictionary holds every value to fit on; categories then have no extra level in the fits."""
 
     roles: ColumnRoles
     indexer: StringIndexerModel
+    complete: bool = False
 
     @property
     def assembler(self):
@@ -99,30 +103,38 @@ class Encoding:
     def transform(self, df: DataFrame) -> DataFrame:
         return PipelineModel(self.stages()).transform(df)
 
+    def transform_for_fit(self, df: DataFrame) -> DataFrame:
+        indexer = self.indexer.copy({self.indexer.handleInvalid: "error"}) if self.complete else self.indexer
+        return PipelineModel([indexer, self.assembler]).transform(df)
 
-def make_encoding(roles: ColumnRoles, dictionary: DataFrame, handle_invalid: str = "keep") -> Encoding:
-    return Encoding(roles, indexer_from_dictionary(dictionary, roles.categorical_features, handle_invalid))
+
+def make_encoding(roles: ColumnRoles, dictionary: DataFrame, handle_invalid: str = "keep", complete: bool = False,
+                  max_levels: int = MODEL_LEVELS) -> Encoding:
+    return Encoding(roles, indexer_from_dictionary(dictionary, roles.categorical_features, handle_invalid, max_levels), complete)
 
 
 def design_table(labeled: DataFrame, roles: ColumnRoles, encoding: Encoding,
                  seed: int = SEED, validation: float = 0.25, folds: int = 10) -> DataFrame:
     """Clean labeled rows as (key, label, features, split, fold), persisted.
 
-    The caller releases it with ``unpersist()`` once the fits are done."""
+    A table in few files is dealt out to all cores, as fits go over it again and again. The caller
+    releases it with ``unpersist()`` once the fits are done."""
     clean = labeled.withColumnRenamed(roles.label, LABEL).where(clean_condition(
         labeled.withColumnRenamed(roles.label, LABEL), roles, LABEL))
     clean = clean.withColumn(LABEL, F.col(LABEL).cast("double"))
-    enc = encoding.transform(clean)
-    return (enc.select(roles.key, LABEL, "features",
-                       split_column(roles.key, seed, validation).alias("split"),
-                       fold_column(roles.key, seed, folds).alias("fold"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    enc = encoding.transform_for_fit(clean)
+    narrow = enc.select(roles.key, LABEL, "features", split_column(roles.key, seed, validation).alias("split"),
+                        fold_column(roles.key, seed, folds).alias("fold"))
+    cores = labeled.sparkSession.sparkContext.defaultParallelism
+    if narrow.rdd.getNumPartitions() < cores:
+        narrow = narrow.repartition(cores, roles.key)
+    return narrow.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def check_tree_bins(encoding: Encoding, max_bins: int) -> None:
     """Trees need max_bins at least the levels of every categorical feature; name
     the offending columns before Spark fails deep inside the fit."""
-    extra = 1 if encoding.indexer.getHandleInvalid() == "keep" else 0
+    extra = 1 if encoding.indexer.getHandleInvalid() == "keep" and not encoding.complete else 0
     bad = [c for c, n in encoding.label_counts().items() if n + extra > max_bins]
     if bad:
         raise ValueError(f"categorical features with more levels than max_bins={max_bins}: {bad}")
@@ -174,6 +186,29 @@ def cross_validation_folds(spark: SparkSession, design: DataFrame, points: list[
                                        "heldout_rows bigint, rmse double")
 
 
+def fit_all(tasks: list[tuple[GridPoint, DataFrame]], encoding: Encoding | None = None, parallelism: int = 8) -> list:
+    """A fitted model for each (grid point, rows), several at a time: a fit is many short jobs, which
+    leave most of a cluster idle by themselves."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(lambda t: fit_point(*t, encoding), tasks))
+
+
+def out_of_fold(design: DataFrame, points: list[GridPoint], folds: int = 10, encoding: Encoding | None = None,
+                parallelism: int = 8) -> DataFrame:
+    """``design`` with a column per model kind of ``points``: each row's prediction by the model fitted
+    on the other folds. The fits run before this returns; the predictions with the result."""
+    tasks = [(p, k) for k in range(folds) for p in points]
+    fitted = fit_all([(p, design.where(F.col("fold") != k)) for p, k in tasks], encoding, parallelism)
+    parts = []
+    for k in range(folds):
+        part = design.where(F.col("fold") == k)
+        for (point, fold), model in zip(tasks, fitted):
+            if fold == k:
+                part = model.setPredictionCol(point.model).transform(part)
+        parts.append(part)
+    return reduce(DataFrame.unionByName, parts)
+
+
 def cv_summary(fold_metrics: DataFrame) -> DataFrame:
     """(grid_id, folds, avg_rmse, std_rmse): unweighted mean and population spread."""
     return fold_metrics.groupBy("grid_id").agg(

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreg.functions.metrics import METRIC_COLUMNS, regression_metrics
@@ -60,7 +60,8 @@ def _input_fingerprint(spark: SparkSession, base_dir: str) -> tuple:
     return tuple(sorted(out))
 
 
-def _data_version(spark: SparkSession, base_dir: str) -> str:
+def table_version(spark: SparkSession, base_dir: str) -> str:
+    """A text that changes with the claim tables' files."""
     return json.dumps(_input_fingerprint(spark, base_dir))
 
 
@@ -85,10 +86,18 @@ def prepare(spark: SparkSession, base_dir: str, labeled_only_dictionary: bool =
             dictionary = dic.category_dictionary([train_rows], cats)
         else:
             dictionary = dic.category_dictionary([lab, sco], cats)
-        encoding = M.make_encoding(roles, dictionary, handle_invalid="keep")
+        encoding = M.make_encoding(roles, dictionary, complete=not labeled_only_dictionary)
         _ENCODINGS[key] = encoding
-    design = M.design_table(lab, roles, encoding, folds=FOLDS)
-    return Prepared(lab, sco, roles, encoding, design)
+    return prepare_tables(lab, sco, roles, encoding)
+
+
+def prepare_tables(lab: DataFrame, sco: DataFrame, roles: ColumnRoles, encoding: M.Encoding | None = None) -> Prepared:
+    """The same for any labeled and scoring table. Without an ``encoding``, the dictionary of both
+    tables gives one."""
+    if encoding is None:
+        dictionary = dic.category_dictionary([lab, sco], roles.categorical_features)
+        encoding = M.make_encoding(roles, dictionary, complete=True)
+    return Prepared(lab, sco, roles, encoding, M.design_table(lab, roles, encoding, folds=FOLDS))
 
 
 def _train(p: Prepared) -> DataFrame:
@@ -267,7 +276,8 @@ def best_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
         if not kind_points:
             continue
         best = M.choose_best(kind_points, summary)
-        persistence.fit_or_load(spark, f"{out}/{kind}", dict(best.params, model=kind), p.roles.encoded_features, _data_version(spark, base_dir),
+        persistence.fit_or_load(spark, f"{out}/{kind}", dict(best.params, model=kind), p.roles.encoded_features,
+                                table_version(spark, base_dir),
                                 lambda: pipeline(p, M.fit_point(best, p.design, p.encoding)))
         rows += [(kind, best.grid_id, k, float(v)) for k, v in best.params.items()]
     p.release()
@@ -276,20 +286,24 @@ def best_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
 
 # Whole jobs -----------------------------------------------------------------------------------
 
-def _tuned(spark: SparkSession, p: Prepared, kind: str, folds: int = FOLDS):
-    """Cross-validate the default point of ``kind`` on train and refit it there."""
-    point = M.default_point(kind)
-    return M.tune(spark, _train(p), [point], folds, p.encoding)
+def write_prices(prices: DataFrame, path: str) -> tuple[int, int]:
+    """Write ``prices`` (key, loss) as header CSV; the number of rows with and without a price."""
+    seen = Observation()
+    csv.write_csv(prices.observe(seen, F.count("loss").alias("priced"), F.count_if(F.col("loss").isNull()).alias("unpriced")), path)
+    if seen.get["unpriced"]:
+        log.warning("%s open claims have no price, as a feature is null, NaN or unknown", seen.get["unpriced"])
+    return seen.get["priced"], seen.get["unpriced"]
 
 
 def run_model_job(spark: SparkSession, p: Prepared, kind: str, out_dir: str, strict: bool = True,
-                  folds: int = FOLDS) -> DataFrame:
-    """Tune, refit, evaluate and score one model kind; writes predictions as header
-    CSV, the fitted pipeline, the chosen parameters and (trees) importances."""
-    best, fitted, fm = _tuned(spark, p, kind, folds)
+                  folds: int = FOLDS, points: list[M.GridPoint] | None = None) -> DataFrame:
+    """Cross-validate ``points`` (by default the one with default settings) on the train rows, refit
+    the best there, evaluate it and score the open claims. Writes predictions as header CSV, the
+    fitted pipeline, the chosen parameters, the folds' errors and (trees) importances."""
+    best, fitted, fm = M.tune(spark, _train(p), points or [M.default_point(kind)], folds, p.encoding)
     model = pipeline(p, fitted)
     model.write().save(f"{out_dir}/{kind}/model")
-    csv.write_csv(score(p, model, strict=strict), f"{out_dir}/{kind}/predictions")
+    write_prices(score(p, model, strict=strict), f"{out_dir}/{kind}/predictions")
     spark.createDataFrame([(kind, best.grid_id, k, float(v)) for k, v in best.params.items()],
                           "model string, grid_id bigint, param string, value double") \
         .write.parquet(f"{out_dir}/{kind}/chosen_parameters")
@@ -501,7 +515,7 @@ def fit_or_load(spark: SparkSession, base_dir: str, model_path: str | None = Non
     """Predictions on the clean labeled rows of a model that is fitted once and
     reused on the next call (the second call here loads it)."""
     lab, _, roles = load(spark, base_dir)
-    path, version = model_path or f"{run_dir(spark, 'fit_or_load')}/linear", _data_version(spark, base_dir)
+    path, version = model_path or f"{run_dir(spark, 'fit_or_load')}/linear", table_version(spark, base_dir)
     fit_or_load_model(spark, base_dir, path, "linear", version)
     model, loaded = fit_or_load_model(spark, base_dir, path, "linear", version)
     if not loaded:
@@ -519,7 +533,7 @@ def claims_model_refresh(spark: SparkSession, base_dir: str, model_path: str | N
     _, sco, roles = load(spark, base_dir)
     tag = hashlib.sha256(base_dir.encode()).hexdigest()[:16]
     path = model_path or f"{shared_dir(spark)}/claims_model_refresh/{kind}-{tag}"
-    model, _ = fit_or_load_model(spark, base_dir, path, kind, data_version or _data_version(spark, base_dir), "train")
+    model, _ = fit_or_load_model(spark, base_dir, path, kind, data_version or table_version(spark, base_dir), "train")
     return M.predict(model, sco, roles, strict=True, output="loss").select(roles.key, "loss")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabreg.functions.wide import double_columns, first_problem, long_values
 from tabreg.operators import dictionary as dic
 from tabreg.operators import prepare, profile, quality
-from tabreg.roles import ColumnRoles, feature_list
+from tabreg.roles import ColumnRoles, encoded_name, feature_list
 from tabreg.sources import csv
 from tabreg.sources.tables import declared_schema, read_roles, read_table, run_dir
 
@@ -244,13 +244,16 @@ def claims_dictionary_build(spark: SparkSession, base_dir: str, out_dir: str | N
     return spark.read.parquet(target)
 
 
-def category_encode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Append idx_<column> for every categorical column to every labeled row and
-    return the indexes in a long layout (id, column_name, idx)."""
+def category_encode(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append idx_<column> for every categorical column to every labeled row, write that table, and
+    return its indexes in a long layout (id, column_name, idx)."""
     lab, sco, roles = load(spark, base_dir)
     cats = list(roles.categorical)
-    dictionary = dic.category_dictionary([lab, sco], cats).persist()
-    return dic.encode_long(lab, dictionary, cats, roles.key).drop("unseen")
+    indexer = dic.indexer_from_dictionary(dic.category_dictionary([lab, sco], cats), cats)
+    target = out_dir or f"{run_dir(spark, 'category_encode')}/claims_encoded"
+    indexer.transform(lab).write.parquet(target)
+    encoded = spark.read.parquet(target).select(roles.key, *[F.col(encoded_name(c)).alias(c) for c in cats])
+    return long_values(encoded, cats, keep=[roles.key]).withColumnRenamed("value", "idx")
 
 
 def encode_scoring_keep(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 
 import duckdb
+import numpy as np
 
 TABLES = ["claims_labeled", "claims_scoring", "column_roles", "tuning_grid"]
 
@@ -39,3 +40,14 @@ def assert_same(spark_df, con, sql: str, digits: int = 9):
     assert len(a) == len(b), (len(a), len(b))
     diff = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diff, diff[:5]
+
+
+def assert_close(spark_df, con, sql: str, keys: list[str]):
+    """The same for results with computed doubles: rows that agree in ``keys`` must be nearly equal."""
+    got, want = (df.sort_values(keys, ignore_index=True) for df in (spark_df.toPandas(), con.sql(sql).df()))
+    assert list(got.columns) == list(want.columns) and len(got) == len(want)
+    for c in got.columns:
+        if got[c].dtype == "float64":
+            assert np.allclose(got[c], want[c], rtol=1e-9, atol=1e-9, equal_nan=True), c
+        else:
+            assert got[c].fillna("none").tolist() == want[c].fillna("none").tolist(), c
