@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabreg.functions.wide import long_values, not_nan
+from tabreg.operators.dictionary import MODEL_LEVELS, category_dictionary, indexer_from_dictionary
+from tabreg.roles import encoded_name
 
 
 def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -39,3 +44,51 @@ def target_by_category(df: DataFrame, columns: list[str], target: str) -> DataFr
     found = long_values(rows, columns, keep=["_y"]).groupBy("column_name", "value").agg(
         F.count("_y").alias("rows"), F.avg("_y").alias("mean"), F.stddev_pop("_y").alias("spread"))
     return found.withColumn("ratio", F.col("mean") / F.lit(overall) if overall else F.lit(None).cast("double"))
+
+
+def _combinations(levels: list[int]):
+    """How often each two indexes of two columns meet in a batch; an index of ``levels`` is a null."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch.column("codes").flatten().to_numpy().astype(np.int64).reshape(batch.num_rows, -1).T
+            for a in range(len(levels)):
+                found = []
+                for b in range(a + 1, len(levels)):
+                    both = (codes[a] < levels[a]) & (codes[b] < levels[b])
+                    met, n = np.unique(codes[a][both] * levels[b] + codes[b][both], return_counts=True)
+                    found.append((np.full(len(met), b), met // levels[b], met % levels[b], n))
+                if found:
+                    b, value_a, value_b, n = map(np.concatenate, zip(*found))
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.full(len(b), a), b, value_a, value_b, n)],
+                                                     names=["a", "b", "value_a", "value_b", "n"])
+
+    return run
+
+
+def category_associations(df: DataFrame, columns: list[str], max_levels: int = MODEL_LEVELS) -> DataFrame:
+    """(column_a, column_b, rows, association) for every pair of ``columns`` in their order.
+
+    ``association`` is Cramer's V over the ``rows`` in which both are non-null: 0 if they are independent,
+    1 if one follows from the other. It is null without rows or if a column has one value in them.
+    Combinations are counted batch by batch, so what is shuffled depends on their number, not on the
+    rows times the pairs. Combinations that never occur need no row of their own: their share is in the
+    total, since the squared deviations over expected counts sum to rows * (sum n^2 / (n_a * n_b) - 1)."""
+    dictionary = category_dictionary([df], columns).persist()
+    known = {r[0] for r in dictionary.select("column_name").distinct().collect()}
+    held = [c for c in columns if c in known]
+    names = df.sparkSession.createDataFrame(list(combinations(columns, 2)), "column_a string, column_b string")
+    if len(held) < 2:
+        return names.select("*", F.lit(0).cast("long").alias("rows"), F.lit(None).cast("double").alias("association"))
+    indexer = indexer_from_dictionary(dictionary, held, max_levels=max_levels)
+    codes = indexer.transform(df.select(*held)).select(F.array(*[F.col(encoded_name(c)).cast("int") for c in held]).alias("codes"))
+    met = (codes.mapInArrow(_combinations([len(labels) for labels in indexer.labelsArray]), "a long, b long, value_a long, value_b long, n long")
+           .groupBy("a", "b", "value_a", "value_b").agg(F.sum("n").alias("n")))
+    in_a, in_b = (F.sum("n").over(Window.partitionBy("a", "b", value)) for value in ("value_a", "value_b"))
+    found = (met.select("*", in_a.alias("n_a"), in_b.alias("n_b")).groupBy("a", "b")
+             .agg(F.sum("n").alias("rows"), F.sum(F.col("n") / F.col("n_a") * F.col("n") / F.col("n_b")).alias("s"),
+                  F.least(F.countDistinct("value_a"), F.countDistinct("value_b")).alias("k")))
+    name = F.array(*map(F.lit, held))
+    v = F.when(F.col("k") > 1, F.sqrt(F.greatest(F.col("s") - 1, F.lit(0.0)) / (F.col("k") - 1)))
+    found = found.select(name[F.col("a").cast("int")].alias("column_a"), name[F.col("b").cast("int")].alias("column_b"), "rows", v.alias("association"))
+    return names.join(found, ["column_a", "column_b"], "left").select("column_a", "column_b", F.coalesce("rows", F.lit(0)).alias("rows"), "association")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,12 @@ def loss_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.withColumnsRenamed({"mean": "mean_loss", "spread": "stddev_loss"})
 
 
+def category_associations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which categorical attributes are redundant: how strongly does every pair depend on each other?"""
+    lab, _, roles = load(spark, base_dir)
+    return associations.category_associations(lab, list(roles.categorical))
+
+
 def bias_by_category(rows: DataFrame, columns: list[str], label: str, predictions: list[str]) -> DataFrame:
     """(model, column_name, value, rows, mean_loss, mean_prediction, bias) for each of the ``predictions``
     columns and every value of ``columns`` in ``rows``, null included."""
@@ -91,3 +99,27 @@ def segment_bias(spark: SparkSession, base_dir: str) -> DataFrame:
         rows = M.predict(model, rows, p.roles, output=kind).select(*p.labeled.columns, *kinds[:kinds.index(kind) + 1])
     p.release()
     return bias_by_category(rows.select(*cats, label, *kinds).persist(), cats, label, kinds)
+
+
+def price_reasons(spark: SparkSession, base_dir: str, reasons: int = 5) -> DataFrame:
+    """Why does an open claim get its price? The features that move the linear model's price furthest from
+    the average: coefficient times the distance from the feature's mean over the fit rows. One row for
+    each claim and reason; claims without a price have none."""
+    p = prepare(spark, base_dir)
+    fitted = fit_default(p, "linear")
+    means = p.design.select(Summarizer.mean(F.col("features"))).first()[0].toArray()
+    p.release()
+    features = F.array(*[F.struct(F.lit(n).alias("feature_name"), F.lit(float(c)).alias("weight"), F.lit(float(m)).alias("mean"))
+                         for n, c, m in zip(p.roles.encoded_features, fitted.coefficients.toArray(), means)])
+    stored = F.array(*[F.col(c) for c in p.roles.categorical_features], *[F.lit(None).cast("string")] * len(p.roles.continuous_features))
+    priced = M.predict(pipeline(p, fitted), p.scoring.dropDuplicates([p.roles.key]), p.roles, output="loss").where("loss is not null")
+    rows = priced.select(p.roles.key, "loss", stored.alias("stored"), vector_to_array("features").alias("x"))
+
+    def reason(feature, i):
+        moved = feature["weight"] * (F.col("x")[i] - feature["mean"])
+        return F.struct((-F.abs(moved)).alias("order"), feature["feature_name"].alias("feature_name"),
+                        F.col("stored")[i].alias("category"), moved.alias("contribution"))
+
+    ranked = F.slice(F.array_sort(F.transform(features, reason)), 1, reasons)
+    return (rows.select(p.roles.key, "loss", F.posexplode(ranked).alias("at", "r"))
+            .select(p.roles.key, (F.col("at") + 1).alias("rank"), "r.feature_name", "r.category", "r.contribution", "loss"))

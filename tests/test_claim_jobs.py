@@ -9,8 +9,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tabreg.operators import associations
 from tabreg.operators import models as M
-from tabreg.operators.associations import correlations
 from tabreg.operators.target_means import other_row_means
 from tabreg.plans import claims_analysis, claims_models, claims_tables, claims_workflows
 from tabreg.roles import ColumnRoles, role_table
@@ -187,7 +187,7 @@ def test_correlations_equal_numpy(spark):
     x = rng.normal(size=(500, 4))
     data = pd.DataFrame({"a": 1e9 + x[:, 0], "b": x[:, 0] + x[:, 1], "c": x[:, 2], "same": 0.1, "none": np.nan})
     data.loc[::7, "a"], data.loc[::5, "c"] = np.nan, np.nan
-    found = correlations(spark.createDataFrame(data).repartition(6), list(data.columns)).collect()
+    found = associations.correlations(spark.createDataFrame(data).repartition(6), list(data.columns)).collect()
     assert len(found) == 10
     for r in found:
         both = data[[r.column_a, r.column_b]].dropna()
@@ -247,3 +247,61 @@ def test_importances_prices_and_counts(spark, claims):
     assert prices.isna().sum() == 12 and np.corrcoef(prices.dropna(), truth[prices.dropna().index])[0, 1] > 0.9
     counts = {r.name: r.rows for r in claims_tables.row_counts(spark, claims).collect()}
     assert counts["labeled"] == 420 and counts["removed"] == 15 and counts["scoring"] == 120 and counts["train"] + counts["validation"] == 405
+
+
+def test_associations_equal_pandas(spark):
+    rng = np.random.default_rng(9)
+    a = rng.integers(0, 4, 600)
+    data = pd.DataFrame({"a": a, "copy": a + 10, "b": np.where(rng.random(600) < 0.6, a, rng.integers(0, 3, 600)), "free": rng.integers(0, 9, 600),
+                         "one": 1, "none": None}).astype(object)
+    data = data.where(data.isna(), data.astype(str))
+    data.loc[::6, "b"], data.loc[::11, "free"] = None, None
+    df = spark.createDataFrame(data, ", ".join(f"{c} string" for c in data)).repartition(5)
+    found = associations.category_associations(df, list(data.columns)).collect()
+    assert len(found) == 15
+    for r in found:
+        both = data[[r.column_a, r.column_b]].dropna()
+        assert r.rows == len(both)
+        table = pd.crosstab(both[r.column_a], both[r.column_b]).to_numpy() if len(both) else np.zeros((0, 0))
+        if min(table.shape) < 2:
+            assert r.association is None
+        else:
+            expected = np.outer(table.sum(1), table.sum(0)) / table.sum()
+            v = (((table - expected) ** 2 / expected).sum() / (table.sum() * (min(table.shape) - 1))) ** 0.5
+            assert r.association == pytest.approx(v)
+
+
+def test_reasons_are_the_largest_contributions(spark, claims):
+    found = claims_analysis.price_reasons(spark, claims).toPandas().sort_values(["id", "rank"])
+    every = claims_analysis.price_reasons(spark, claims, reasons=125).toPandas()
+    labels = claims_models.assemble_features(spark, claims).select("id").join(wide_table(spark, 400).select("id", "loss"), "id").toPandas().loss
+    sums = every.groupby("id").agg(moved=("contribution", "sum"), loss=("loss", "first"))
+    assert len(sums) == 108 and np.allclose(sums.moved, sums.loss - labels.mean(), atol=1e-3)
+    assert (found.groupby("id")["rank"].apply(list).map(lambda r: r == [1, 2, 3, 4, 5])).all()
+    top = every.assign(size=every.contribution.abs()).groupby("id")["size"].max()
+    assert np.allclose(found[found["rank"] == 1].contribution.abs(), top)
+    raw = {r.id: r for r in wide_table(spark, 120).collect()}
+    assert all(r.category == (raw[r.id][r.feature_name[4:]] if r.feature_name.startswith("idx_") else None) for r in found.itertuples())
+
+
+@pytest.mark.parametrize("n", [7, 10, 203])
+def test_error_bands_equal_plain_python(spark, n):
+    rng = np.random.default_rng(n)
+    rows = [(int(i % 50), float(y), float(p)) for i, (y, p) in enumerate(zip(rng.normal(size=n), rng.integers(0, 40, n)))]
+    found = claims_workflows.error_bands(spark.createDataFrame(rows, "id long, label double, prediction double"), "id").collect()
+    ordered, expected, at = sorted(rows, key=lambda r: (r[2], r[0], r[1])), [], 0
+    for band in range(10):
+        size = n // 10 + (band < n % 10)
+        part, at = ordered[at:at + size], at + size
+        errors = sorted(y - p for _, y, p in part)
+        if part:
+            expected.append((band + 1, size, part[0][2], errors[-(-size * 5 // 100) - 1], errors[-(-size * 95 // 100) - 1]))
+    assert sorted(map(tuple, found)) == expected
+
+
+def test_price_ranges(spark, claims, tmp_path):
+    ranges = claims_workflows.claims_price_ranges(spark, claims, str(tmp_path)).toPandas()
+    assert len(ranges) == 240 and ranges.lower.isna().sum() == 24 and set(ranges.band.dropna()) <= set(range(1, 11))
+    known = ranges.dropna()
+    assert (known.lower <= known.upper).all()
+    assert ((known.upper - known.lower).groupby([known.model, known.band]).agg(np.ptp) < 1e-6).all()
