@@ -257,25 +257,18 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, depths: tupl
     column = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), column.alias("doc"),
                          F.coalesce("text", F.lit("")).alias("text"))
-    ranges = _settled(source.select("doc", "text").mapInArrow(_names(depths[0], length, False), _NAMES))
-    # The tag is recomputed by the same function, so that a row finds its own ranges.
-    state = source.mapInArrow(_tagged, "doc_id long, doc long, text string, tag long")
-    state = written(state.join(ranges, ["doc", "tag"], "left"), "repeats")
-    is_open = F.size(F.coalesce("unsure", F.array().cast("array<long>"))) > 0
-    done = state.where(~is_open).select("doc_id", "text", "repeated")
+    # Only ranges are written between the passes. The tag tells a row's ranges from those of other
+    # texts with its id.
+    tagged = source.mapInArrow(_tagged, "doc_id long, doc long, text string, tag long")
+    ranges = written(_settled(source.select("doc", "text").mapInArrow(_names(depths[0], length, False), _NAMES)), "ranges")
+    every = ranges
     for k in depths[1:]:
-        unsure = state.where(is_open)
-        found = _settled(unsure.select("doc", "text", "unsure").mapInArrow(_names(k, length, True), _NAMES))
-        found = found.withColumnsRenamed({"repeated": "more", "unsure": "left"})
-        state = (unsure.join(found, ["doc", "tag"], "left")
-                 .withColumn("repeated", F.concat("repeated", F.coalesce("more", F.array().cast("array<long>"))))
-                 .withColumn("unsure", F.col("left")).drop("more", "left"))
-        if k < length:
-            state = written(state, "repeats")
-            done = done.unionByName(state.where(~is_open).select("doc_id", "text", "repeated"))
-        else:
-            done = done.unionByName(state.select("doc_id", "text", "repeated"))
-    return done.mapInArrow(_digest(length, keep_text), "doc_id long, " + _RESULT)
+        unsure = tagged.join(ranges.where(F.size("unsure") > 0).select("doc", "tag", "unsure"), ["doc", "tag"])
+        ranges = written(_settled(unsure.select("doc", "text", "unsure").mapInArrow(_names(k, length, True), _NAMES)), "ranges")
+        every = every.unionByName(ranges)
+    every = every.groupBy("doc", "tag").agg(F.flatten(F.collect_list("repeated")).alias("repeated"))
+    return (tagged.join(every, ["doc", "tag"], "left").select("doc_id", "text", "repeated")
+            .mapInArrow(_digest(length, keep_text), "doc_id long, " + _RESULT))
 
 
 def _tagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
