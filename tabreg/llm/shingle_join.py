@@ -2,7 +2,8 @@
 
 Two sets with a similarity of at least ``t`` share all but a few elements. In any fixed
 order of elements, their first ``n - ceil(t * n) + k`` elements share at least ``k``
-(an extended prefix). The join uses this in classes:
+(an extended prefix); of the smaller set, its first ``n - ceil(2t / (1 + t) * n) + k`` are enough.
+The join uses this in classes:
 
 * elements common across the corpus are found first and sorted last, so that texts with a
   common line don't meet through it;
@@ -174,10 +175,13 @@ def near_copy_groups(docs: DataFrame, words: int = 4, percent: int = 85, k: int
     shared = spark.sparkContext.broadcast(common)
     found = written(source.mapInArrow(_prefixes(words, percent, k, shared),
                                       "doc_id long, n_shingles long, node long, prefix array<long>"), "prefixes")
-    each = found.where("n_shingles > 0").select("node", "n_shingles", F.explode("prefix").alias("token"))
+    each = found.where("n_shingles > 0").select("node", "n_shingles", F.posexplode("prefix").alias("place", "token"))
+    # Of two similar sets the smaller one already meets the other with fewer of its elements.
+    short = F.col("place") < F.expr(f"n_shingles - ({2 * percent} * n_shingles + {99 + percent}) div {100 + percent} + {k}")
     met = (each.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
            .where("lo <> hi").select("token"))
-    entries = written(each.join(met, "token").groupBy("token", "node").agg(F.first("n_shingles").alias("n")), "entries")
+    entries = written(each.withColumn("short", short).join(met, "token").groupBy("token", "node")
+                      .agg(F.first("n_shingles").alias("n"), F.first("short").alias("short")), "entries")
     # Two similar sets share at least k elements of their prefixes, so other sets have no partner.
     # (A set with fewer than k elements is similar only to its equal, which is the same node.)
     wanted = entries.groupBy("node").count().where(F.col("count") >= k).select("node")
@@ -200,14 +204,16 @@ def near_copy_groups(docs: DataFrame, words: int = 4, percent: int = 85, k: int
         new = _verified(best, sets, percent)
         links = written(new if links is None else links.unionByName(new), "links")
         left = written(_with_roots(entries, links), "entries")
-    alone = left.where(F.col("sets") <= rare_sets).select("node", "n", "root", F.array("token").alias("key"))
-    frequent = (left.where(F.col("sets") > rare_sets).groupBy("node", "n", "root")
-                .agg(F.sort_array(F.collect_list("token")).alias("tokens")))
-    keys = alone.unionByName(frequent.mapInPandas(_combined(k), "node long, n long, root long, key array<long>"))
-    a = keys.withColumnsRenamed({"node": "a", "n": "n_a", "root": "root_a"})
-    b = keys.withColumnsRenamed({"node": "b", "n": "n_b", "root": "root_b"})
-    pairs = (a.join(b, "key").where("a < b and root_a <> root_b").where(_near_sizes(percent))
-             .select("a", "b").distinct())
+
+    def keys(rows: DataFrame, name: str) -> DataFrame:
+        alone = rows.where(F.col("sets") <= rare_sets).select("node", "n", "root", F.array("token").alias("key"))
+        frequent = (rows.where(F.col("sets") > rare_sets).groupBy("node", "n", "root")
+                    .agg(F.sort_array(F.collect_list("token")).alias("tokens")))
+        combined = frequent.mapInPandas(_combined(k), "node long, n long, root long, key array<long>")
+        return alone.unionByName(combined).withColumnsRenamed({"node": name, "n": f"n_{name}", "root": f"root_{name}"})
+
+    pairs = written(keys(left.where("short"), "a").join(keys(left, "b"), "key").where("n_a <= n_b and root_a <> root_b")
+                    .where(_near_sizes(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     links = links.unionByName(_verified(pairs, sets, percent))
     roots = connected(links)
     named = found.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
