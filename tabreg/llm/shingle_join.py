@@ -214,7 +214,7 @@ def near_copy_groups(docs: DataFrame, words: int = 4, percent: int = 85, k: int
 
     pairs = written(keys(left.where("short"), "a").join(keys(left, "b"), "key").where("n_a <= n_b and root_a <> root_b")
                     .where(_near_sizes(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    links = links.unionByName(_verified(pairs, sets, percent))
+    links = links.unionByName(written(_verified(pairs, sets, percent), "links"))
     roots = connected(links)
     named = found.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
