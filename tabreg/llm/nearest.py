@@ -102,19 +102,21 @@ def _list_blocks(index):
     return run
 
 
-def _query_blocks(index, sizes: dict[int, int], k: int):
-    """Queries by probed list, each with a distance that its ``k`` nearest can't exceed."""
+def _query_blocks(index, sizes: dict[int, int], k: int, limited: bool):
+    """Queries by probed list, each with a distance that its ``k`` nearest can't exceed; if not
+    ``limited``, with none, so that no candidate is abandoned."""
+    at_once = _QUERIES if limited else _QUERIES // 8
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = index.value
         for batch in batches:
             all_ids, every = batch.column("vec_id").to_numpy(), _vectors(batch)
-            for a in range(0, len(all_ids), _QUERIES):
-                ids, rows = all_ids[a:a + _QUERIES], every[a:a + _QUERIES]
+            for a in range(0, len(all_ids), at_once):
+                ids, rows = all_ids[a:a + at_once], every[a:a + at_once]
                 order = lists.order(rows)
                 # A query may itself be in the sample, so one more row is passed over.
                 near = np.sort(_squares(rows, lists.near), axis=1)
-                limit = near[:, k] if near.shape[1] > k else np.full(len(ids), np.inf)
+                limit = near[:, k] if limited and near.shape[1] > k else np.full(len(ids), np.inf)
                 held = np.cumsum(np.array([sizes.get(i, 0) for i in range(len(lists.centres))])[order], axis=1)
                 probes = np.maximum(lists.probes, (held <= k).sum(1) + 1)
                 asked = np.arange(order.shape[1]) < probes[:, None]
@@ -211,8 +213,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, lists: int | No
     index = spark.sparkContext.broadcast(Index(distinct, lists, k))
     blocks = written(held.mapInArrow(_list_blocks(index), "list int, size long, ids binary, vectors binary"), "lists")
     sizes = {r.list: r.n for r in blocks.groupBy("list").agg(F.sum("size").alias("n")).collect()}
-    asked = (usable_vectors(queries).where(F.size("vector") == dim)
-             .mapInArrow(_query_blocks(index, sizes, k), "list int, query_ids binary, queries binary, limits binary"))
-    found = blocks.join(asked, "list").mapInArrow(_scan_blocks(index, k), "query_id long, vec_id long, score double")
+
+    def search(asked: DataFrame, limited: bool) -> DataFrame:
+        probes = asked.mapInArrow(_query_blocks(index, sizes, k, limited), "list int, query_ids binary, queries binary, limits binary")
+        return blocks.join(probes, "list").mapInArrow(_scan_blocks(index, k), "query_id long, vec_id long, score double")
+
+    asked = usable_vectors(queries).where(F.size("vector") == dim)
+    found = written(search(asked, True), "near")
+    # The sample's distances can be too short for a query whose lists are far from most of it.
+    full = written(found.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k).select("query_id"), "full")
+    rest = asked.join(full, F.col("vec_id") == F.col("query_id"), "left_anti")
+    found = found.join(full, "query_id", "left_semi").unionByName(search(rest, False))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")
     return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)

@@ -39,6 +39,22 @@ def test_recall_and_scores(spark, clustered):
         assert all(abs(s - exact[i]) < 1e-12 for i, s in found[q] if i in exact)
 
 
+def test_every_query_gets_all_its_neighbours(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.standard_normal((6, 32)) * np.array([1, 1, 1, 1, 9, 30])[:, None]
+    wide = np.array([0.1, 0.1, 0.1, 0.1, 2, 9])
+    own = rng.choice(6, 6000, p=[0.3, 0.3, 0.2, 0.19, 0.005, 0.005])
+    rows = {i: (centres[c] + wide[c] * rng.standard_normal(32)).tolist() for i, c in enumerate(own)}
+    df = spark.createDataFrame([(i, v, "x") for i, v in rows.items()], SCHEMA).repartition(4)
+    asked = [i for i in rows if i % 10 == 0]
+    found = {}
+    for r in nearest(df, df.where("vec_id % 10 = 0"), lists=6).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert found.keys() == set(asked) and {len(f) for f in found.values()} == {10}
+    truth = brute_force(rows, asked, 10)
+    assert sum(len(found[q] & {i for i, _ in truth[q]}) for q in asked) >= 0.95 * 10 * len(asked)
+
+
 def test_odd_and_few_vectors(spark):
     rows = [(0, [1.0, 0.0], ""), (1, [0.0, 1.0], ""), (2, [0.0, 0.0], ""), (3, None, ""), (4, [None, 1.0], ""), (6, [], ""),
             (5, [float("nan"), 1.0], ""), (7, [float("inf"), 1.0], ""), (8, [1.0, 2.0, 3.0], ""), (None, [1.0, 1.0], ""), (9, [1.0, 0.0], "")]
