@@ -40,12 +40,11 @@ def test_recall_and_scores(spark, clustered):
 
 
 def test_every_query_gets_all_its_neighbours(spark):
-    rng = np.random.default_rng(8)
-    centres = rng.standard_normal((6, 32)) * np.array([1, 1, 1, 1, 9, 30])[:, None]
-    wide = np.array([0.1, 0.1, 0.1, 0.1, 2, 9])
-    own = rng.choice(6, 6000, p=[0.3, 0.3, 0.2, 0.19, 0.005, 0.005])
-    rows = {i: (centres[c] + wide[c] * rng.standard_normal(32)).tolist() for i, c in enumerate(own)}
-    df = spark.createDataFrame([(i, v, "x") for i, v in rows.items()], SCHEMA).repartition(4)
+    # Lists hold several clusters, so some queries lie far from all that their own lists hold.
+    rng = np.random.default_rng(1)
+    table = rng.standard_normal((30, 16))[np.arange(6000) % 30] + rng.standard_normal((6000, 16)) * 0.6
+    rows = dict(enumerate(table.tolist()))
+    df = spark.createDataFrame([(i, v, "x") for i, v in rows.items()], SCHEMA)
     asked = [i for i in rows if i % 10 == 0]
     found = {}
     for r in nearest(df, df.where("vec_id % 10 = 0"), lists=6).collect():
