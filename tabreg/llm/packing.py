@@ -22,61 +22,135 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.llm.store import written
+from tabreg.llm.texthash import Texts, mix, range_hash, texts_of
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 _LETTERS = "a-zªµºß-öø-ž"
-_PIECES = re.compile(rf"[{_LETTERS}]+|[0-9²³¹¼-¾]|'(?:[stmd]|re|ve|ll)|[^ \t\n\r{_LETTERS}0-9²³¹¼-¾]+")
+_KINDS = {kind: re.compile(f"[{signs}]") for kind, signs in enumerate((" \t\n\r", _LETTERS, "0-9²³¹¼-¾"))}
+_SPACE, _LETTER, _DIGIT, _SIGN, _ODD = range(5)
 #: Texts with other characters (or with the tokenizer's special strings) go to it whole.
-_PLAIN = re.compile("[\t\n\r -~¡-ıĴ-ž]*")
-_CACHE_WORDS = 100_000
-
-
-def _is_plain(text: str) -> bool:
-    return _PLAIN.fullmatch(text) is not None and "<|" not in text
+_PLAIN = re.compile("[\t\n\r -~¡-įıĴ-ž]")
+_ENDINGS = [(b"s",), (b"t",), (b"m",), (b"d",), (b"r", b"e"), (b"v", b"e"), (b"l", b"l")]
+_CACHE_WORDS = 1_000_000
+
+
+def _character_table() -> tuple[np.ndarray, np.ndarray]:
+    """Kind and lower case of all code points of up to two bytes."""
+    kind, lower = np.full(0x800, _ODD, np.uint8), np.arange(0x800)
+    for i in filter(lambda i: _PLAIN.fullmatch(chr(i)), range(0x180)):
+        lower[i] = ord(chr(i).lower())
+        kind[i] = next((k for k, signs in _KINDS.items() if signs.fullmatch(chr(lower[i]))), _SIGN)
+    return kind, lower
+
+
+_KIND, _LOWER = _character_table()
+
+
+def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-cased bytes, starts and ends of all words, and the texts that aren't plain, whose
+    words are left out. A word is a run of letters, a digit, an ending such as 's, or a run of signs."""
+    size = len(texts.data)
+    data = np.append(texts.data, np.zeros(3, np.uint8))
+    kind = _KIND[data]
+    wide = np.flatnonzero(data >= 0xC0)
+    code = np.where(data[wide] < 0xE0, (data[wide] & 0x1F).astype(np.int64) << 6 | data[wide + 1] & 0x3F, 0x7FF)
+    kind[wide] = kind[wide + 1] = _KIND[code]
+    is_odd = np.flatnonzero((kind[:size] == _ODD) & (data[:size] & 0xC0 != 0x80) | (data[:size] == 60) & (data[1:size + 1] == 124))
+    odd = np.unique(np.searchsorted(texts.starts, is_odd, "right") - 1)
+    for i in odd.tolist():
+        kind[texts.starts[i]:texts.ends[i]] = _SPACE
+    data = np.where(data < 0x80, _LOWER[data], data).astype(np.uint8)
+    two = _KIND[code] != _ODD
+    wide, code = wide[two], _LOWER[code[two]]
+    data[wide], data[wide + 1] = 0xC0 | code >> 6, 0x80 | code & 0x3F
+
+    border = np.zeros(size + 3, bool)
+    border[texts.starts] = border[size:] = True
+    cut = border | (kind == _DIGIT) & (data & 0xC0 != 0x80)
+    cut[1:] |= kind[1:] != kind[:-1]
+    quote = np.flatnonzero(cut[:size] & (data[:size] == 39) & (kind[1:size + 1] == _LETTER) & ~border[1:size + 1])
+    for ending in _ENDINGS:
+        length, fits = len(ending), np.ones(len(quote), bool)
+        for k, letter in enumerate(ending, 1):
+            fits &= (data[quote + k] == ord(letter)) & ~border[quote + k]
+        cut[quote[fits] + 1] = False
+        cut[quote[fits] + length + 1] = True
+    cuts = np.flatnonzero(cut[:size + 1])
+    start, end = cuts[:-1], cuts[1:]
+    is_word = kind[start] != _SPACE
+    return data[:size], start[is_word], end[is_word], odd
 
 
 class WordEncoder:
     """Encodes texts with a word-level BPE, each distinct word once.
 
     Its words never span white space or a change between letters, digits and signs, so
-    the ids of a text are those of its words in turn."""
+    the ids of a text are those of its words in turn. The words of a whole run of texts are
+    looked up at once, by their hashes."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         size = self.tokenizer.get_vocab_size()
+        if size > 1 << 16:
+            raise ValueError(f"{path} has {size} ids; packed ids are kept in 16 bits")
         self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > _CACHE_WORDS:
-            self.known.clear()
-        todo = list(words - self.known.keys())
-        for at in range(0, len(todo), 2000):
-            part = todo[at:at + 2000]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.uint32)
-            cuts = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(cuts) != len(part):
-                self.known.update((w, self._whole(w)) for w in part)
-                continue
-            raw, at_byte = ids.tobytes(), [0, *(cuts * 4).tolist()]
-            self.known.update(zip(part, (raw[a:b] for a, b in zip(at_byte, at_byte[1:]))))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids as unsigned 32-bit little-endian integers."""
-        out: list[bytes] = []
-        for at in range(0, len(texts), 200):
-            part = [t or "" for t in texts[at:at + 200]]
-            words = [_PIECES.findall(t.lower()) if _is_plain(t) else None for t in part]
-            self._learn({w for ws in words if ws for w in ws})
-            get = self.known.__getitem__
-            out += [self._whole(t) if ws is None else b"".join(map(get, ws)) for t, ws in zip(part, words)]
-        return out
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words by hash, and where the ids of each lie in ``ids``."""
+        self.names, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint16)
+        self.begin = self.size = np.zeros(0, np.int64)
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16)
+
+    def _learn(self, names: np.ndarray, words: list[str]) -> None:
+        ids, sizes = [self.ids], []
+        for at in range(0, len(words), 2000):
+            part = words[at:at + 2000]
+            found = self._whole(" ".join(part))
+            ends = np.flatnonzero(self.ends_word[found]) + 1
+            if len(ends) == len(part):
+                ids.append(found)
+                sizes.append(np.diff(ends, prepend=0))
+            else:
+                each = [self._whole(w) for w in part]
+                ids += each
+                sizes.append(np.array([len(x) for x in each]))
+        size = np.concatenate(sizes)
+        begin = len(self.ids) + np.cumsum(size) - size
+        place = np.searchsorted(self.names, names)
+        self.names, self.begin, self.size = (np.insert(old, place, new) for old, new in (
+            (self.names, names), (self.begin, begin), (self.size, size)))
+        self.ids = np.concatenate(ids)
+
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and the number of ids of each text."""
+        if len(self.names) > _CACHE_WORDS:
+            self._forget()
+        data, start, end, odd = _words(texts)
+        names = mix(range_hash(Texts(0, data, texts.starts, texts.ends).prefix(), start, end))
+        spot = np.searchsorted(self.names, names)
+        new = np.flatnonzero(np.append(self.names, np.uint64(0))[spot] != names) if len(self.names) else np.arange(len(names))
+        if len(new):
+            fresh, first = np.unique(names[new], return_index=True)
+            first = new[first]
+            self._learn(fresh, [data[a:b].tobytes().decode() for a, b in zip(start[first].tolist(), end[first].tolist())])
+            spot = np.searchsorted(self.names, names)
+        # A text that isn't plain counts as one word.
+        whole = [self._whole(texts.data[texts.starts[i]:texts.ends[i]].tobytes().decode()) for i in odd.tolist()]
+        sizes = np.array([len(x) for x in whole], np.int64)
+        at = np.searchsorted(start, texts.starts)
+        begin = np.insert(self.begin[spot], at[odd], len(self.ids) + np.cumsum(sizes) - sizes)
+        size = np.insert(self.size[spot], at[odd], sizes)
+        words = np.diff(at, append=len(start))
+        words[odd] = 1
+        before = np.append(0, np.cumsum(size))
+        ids = np.concatenate([self.ids, *whole])[np.repeat(begin - before[:-1], size) + np.arange(before[-1])]
+        return ids, np.diff(before[np.append(0, np.cumsum(words))])
 
 
 @lru_cache(maxsize=1)
@@ -87,17 +161,19 @@ def _encoder(path: str) -> WordEncoder:
 
 def _encoded(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, total = _encoder(path), np.array([end_id], np.uint32).tobytes(), 0
+        encoder, part, total = _encoder(path), TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
-            sizes = np.array([len(x) // 4 for x in ids], np.int64)
-            before = total + np.cumsum(sizes) - sizes
-            total += int(sizes.sum())
-            short = [np.frombuffer(x, np.uint32).astype(np.uint16).tobytes() for x in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.full(len(ids), TaskContext.get().partitionId(), np.int32)),
-                 pa.array(before), pa.array(sizes), pa.array(short, pa.binary())],
-                names=["doc_id", "part", "before", "doc_tokens", "ids"])
+            for texts in texts_of(batch.column("text")):
+                ids, sizes = encoder.encode(texts)
+                ids = np.insert(ids, np.cumsum(sizes), end_id)
+                ends = np.cumsum(sizes + 1)
+                raw = pa.Array.from_buffers(pa.large_binary(), len(sizes), [
+                    None, pa.py_buffer(np.append(0, 2 * ends).astype(np.int64)), pa.py_buffer(ids.astype("<u2"))])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(texts.first, len(sizes)), pa.array(np.full(len(sizes), part, np.int32)),
+                     pa.array(total + ends - sizes - 1), pa.array(sizes + 1), raw.cast(pa.binary())],
+                    names=["doc_id", "part", "before", "doc_tokens", "ids"])
+                total += int(ends[-1])
 
     return run
 

@@ -3,9 +3,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tabreg.llm.packing import TOKENIZER_FILE, WordEncoder, pack
+from tabreg.llm.texthash import texts_of
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
@@ -21,7 +23,9 @@ def test_word_encoder_equals_the_tokenizer():
     texts += ["".join(rng.choices("ab'S.!9 é²\n", k=60)) for _ in range(3000)]
     encoder = WordEncoder(PATH)
     whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
-    assert [np.frombuffer(x, np.uint32).tolist() for x in encoder.encode(texts)] == [x.ids for x in whole]
+    for limit in (1 << 20, 500):  # all texts in one run, and in many
+        found = [encoder.encode(run) for run in texts_of(pa.array(texts), limit)]
+        assert [x.tolist() for ids, sizes in found for x in np.split(ids, np.cumsum(sizes)[:-1])] == [x.ids for x in whole]
 
 
 def test_round_trip(spark):
