@@ -14,7 +14,9 @@ The join uses this in classes:
   that share no rare one share at least ``k`` frequent ones, so frequent elements are indexed
   as combinations of ``k``.
 
-Every candidate is verified with its whole shingle set. Equal sets are one node throughout.
+A candidate is first judged by sketches, which say how many elements two sets share at most.
+Those that pass are verified with their whole shingle sets, read from the texts again. Equal
+sets are one node throughout.
 """
 
 from __future__ import annotations
@@ -46,6 +48,29 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(np.array([low ^ mix(np.array([high]))[0]], np.uint64)).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """How many elements lie in each of equal parts of the range of hashes; two to four on average."""
+    bits = max(len(shingles).bit_length() - 2, 0)
+    counts = np.bincount((shingles >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64), minlength=1 << bits)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else b""
+
+
+def _may_be_similar(x: bytes, y: bytes, percent: int) -> bool:
+    """Whether two sets can be similar, as they share at most the smaller count of each part."""
+    if not x or not y:
+        return True
+    few, many = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    many = many.reshape(len(few), -1).sum(1)
+    both = int(np.minimum(few, many).sum())
+    return 100 * both >= percent * (int(few.sum()) + int(many.sum()) - both)
+
+
+def _are_similar(x: bytes, y: bytes, percent: int) -> bool:
+    x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
 def _shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
     for texts in texts_of(batch.column("text")):
         yield from shingles_of(texts, words)
@@ -68,12 +93,12 @@ def _common_in_batch(words: int, share: float):
 
 
 def _prefixes(words: int, percent: int, k: int, common):
-    """Per text: id, set size, node, and the extended prefix in the global order."""
+    """Per text: id, set size, node, sketch, and the extended prefix in the global order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late = common.value
         for batch in batches:
-            sizes, nodes, prefixes, bounds = [], [], [], [0]
+            sizes, nodes, sketches, prefixes, bounds = [], [], [], [], [0]
             for s in _shingle_sets(batch, words):
                 n = len(s)
                 take = min(n, n - -(-percent * n // 100) + k)
@@ -85,55 +110,52 @@ def _prefixes(words: int, percent: int, k: int, common):
                     s_sorted = s
                 sizes.append(n)
                 nodes.append(_node(s))
+                sketches.append(_sketch(s))
                 prefixes.append(s_sorted[:take])
                 bounds.append(bounds[-1] + take)
             flat = np.concatenate([np.zeros(0, np.uint64), *prefixes]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))],
-                names=["doc_id", "n_shingles", "node", "prefix"])
+                 pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))],
+                names=["doc_id", "n_shingles", "node", "sketch", "prefix"])
 
     return run
 
 
-def _packed(shingles: np.ndarray) -> bytes:
-    """The upper five bytes of each hash: enough to tell apart the shingles of two texts, and
-    much less to shuffle."""
-    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
-
-
-def _unpacked(raw: bytes) -> np.ndarray:
-    out = np.zeros((len(raw) // 5, 8), np.uint8)
-    out[:, 3:] = np.frombuffer(raw, np.uint8).reshape(-1, 5)
-    return out.view("<u8").ravel()
-
-
 def _whole_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_shingle_sets(batch, words))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_node(s) for s in sets], pa.int64()), pa.array(map(_packed, sets), pa.binary())],
+                [pa.array([_node(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.large_binary()).cast(pa.binary())],
                 names=["node", "shingles"])
 
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+def _filtered(pairs: DataFrame, sets: DataFrame, column: str, test, percent: int) -> DataFrame:
+    """The pairs (a, b) for which ``test`` holds, given ``column`` of both sets."""
 
     @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(left, right):
-            x, y = _unpacked(x), _unpacked(y)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pd.Series(out, dtype=bool)
-
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").where(similar("x", "y")).select("a", "b")
+    def holds(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([test(x, y, percent) for x, y in zip(left, right)], dtype=bool)
+
+    left = sets.select(F.col("node").alias("a"), F.col(column).alias("x"))
+    right = sets.select(F.col("node").alias("b"), F.col(column).alias("y"))
+    return pairs.join(left, "a").join(right, "b").where(holds("x", "y")).select("a", "b")
+
+
+def _verified(pairs: DataFrame, source: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough. Only texts of pairs whose sketches
+    allow it are read again."""
+    likely = written(_filtered(pairs, sketches, "sketch", _may_be_similar, percent), "likely")
+    nodes = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    # Written, so that Spark knows the size of this list when it plans the join with all texts.
+    ids = written(sketches.select("node", "id").join(nodes, "node"), "verify")
+    sets = written(source.join(ids.select("id").distinct(), "id", "left_semi").select("text")
+                   .mapInArrow(_whole_sets(words), "node long, shingles binary")
+                   .join(ids.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
+    return _filtered(likely, sets, "shingles", _are_similar, percent)
 
 
 def _near_sizes(percent: int):
@@ -174,7 +196,7 @@ def near_copy_groups(docs: DataFrame, words: int = 4, percent: int = 85, k: int
     common = np.sort(np.array([r.token for r in often.select("token").toLocalIterator()], np.int64).view(np.uint64))
     shared = spark.sparkContext.broadcast(common)
     found = written(source.mapInArrow(_prefixes(words, percent, k, shared),
-                                      "doc_id long, n_shingles long, node long, prefix array<long>"), "prefixes")
+                                      "doc_id long, n_shingles long, node long, sketch binary, prefix array<long>"), "prefixes")
     each = found.where("n_shingles > 0").select("node", "n_shingles", F.posexplode("prefix").alias("place", "token"))
     # Of two similar sets the smaller one already meets the other with fewer of its elements.
     short = F.col("place") < F.expr(f"n_shingles - ({2 * percent} * n_shingles + {99 + percent}) div {100 + percent} + {k}")
@@ -186,10 +208,8 @@ def near_copy_groups(docs: DataFrame, words: int = 4, percent: int = 85, k: int
     # (A set with fewer than k elements is similar only to its equal, which is the same node.)
     wanted = entries.groupBy("node").count().where(F.col("count") >= k).select("node")
     known = F.coalesce("doc_id", F.lit(-2**63)).alias("id")
-    one_each = found.groupBy("node").agg(F.min(known).alias("id")).join(wanted, "node").select("id").distinct()
-    sets = written(source.select(known, "text").join(one_each, "id").select("text")
-                   .mapInArrow(_whole_sets(words), "node long, shingles binary")
-                   .dropDuplicates(["node"]).join(wanted, "node"), "sets")
+    sketches = written(found.select("node", known, "sketch").join(wanted, "node").dropDuplicates(["node"]), "sketches")
+    texts = source.select(known, "text")
 
     links = None
     left = entries.withColumn("root", F.col("node"))
@@ -201,7 +221,7 @@ def near_copy_groups(docs: DataFrame, words: int = 4, percent: int = 85, k: int
                 .withColumnsRenamed({"node": "a", "n": "n_a"}).where(_near_sizes(percent))
                 .groupBy("a", "b").agg(F.count(F.lit(1)).alias("met")))
         best = seen.groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b"))
-        new = _verified(best, sets, percent)
+        new = _verified(best, texts, sketches, words, percent)
         links = written(new if links is None else links.unionByName(new), "links")
         left = written(_with_roots(entries, links), "entries")
 
@@ -214,7 +234,7 @@ def near_copy_groups(docs: DataFrame, words: int = 4, percent: int = 85, k: int
 
     pairs = written(keys(left.where("short"), "a").join(keys(left, "b"), "key").where("n_a <= n_b and root_a <> root_b")
                     .where(_near_sizes(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    links = links.unionByName(written(_verified(pairs, sets, percent), "links"))
+    links = links.unionByName(written(_verified(pairs, texts, sketches, words, percent), "links"))
     roots = connected(links)
     named = found.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))

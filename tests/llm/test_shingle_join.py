@@ -1,7 +1,9 @@
 import random
 import re
 
-from tabreg.llm.shingle_join import near_copy_groups, without_near_copies
+import numpy as np
+
+from tabreg.llm.shingle_join import _may_be_similar, _sketch, near_copy_groups, without_near_copies
 
 
 def brute(rows, words=4, percent=85):
@@ -74,3 +76,20 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == df.columns
     assert sorted(r.node for r in kept.collect()) == ["b", "d", "e", "f", "g"]
     assert without_near_copies(df.limit(0)).count() == 0
+
+
+def test_sketches_rule_out_no_similar_sets():
+    rng = np.random.default_rng(7)
+    ruled_out = 0
+    for n in [1, 2, 3, 5, 8, 9, 40, 127, 128, 130, 1000, 5000] * 8:
+        pool = np.unique(rng.integers(0, 2**64, 3 * n, np.uint64))
+        for kept in (1.0, 0.95, 0.9, 0.5, 0.0):
+            x = pool[:n]
+            y = np.concatenate([x[:int(kept * n)], pool[n:n + int((1 - kept) * n * rng.random())]])
+            x, y = np.sort(x), np.sort(y)
+            if len(y):
+                both = len(np.intersect1d(x, y))
+                likely = _may_be_similar(_sketch(x), _sketch(y), 85)
+                assert likely or 100 * both < 85 * (len(x) + len(y) - both)
+                ruled_out += not likely
+    assert ruled_out > 100
