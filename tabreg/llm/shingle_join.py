@@ -10,6 +10,8 @@ The join uses this in classes:
 * prefix elements found in only one set are dropped, which leaves few rows;
 * sets first meet the smallest set they share elements with. Verified links join them into
   groups, and elements whose sets are all in one group have done their work;
+* sets that share an element with many others then meet a fixed number of those, so that a large
+  group of near-copies grows together without comparing all its pairs;
 * of what is left, an element in few sets (a rare class) is an index key by itself. Two sets
   that share no rare one share at least ``k`` frequent ones, so frequent elements are indexed
   as combinations of ``k``.
@@ -37,6 +39,8 @@ from tabreg.llm.texthash import mix, shingles_of, texts_of
 COMMON_SHARE = 0.001
 RARE_SETS = 32
 STAR_ROUNDS = 2
+CROWD_ROUNDS = 3
+CROWD_HEADS = 16
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -172,6 +176,17 @@ def _with_roots(entries: DataFrame, links: DataFrame) -> DataFrame:
     return joined.join(mixed, "token")
 
 
+def _crowd_pairs(entries: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs of each set of ``entries`` with the same few sets out of all that share an element with
+    it. Sets that have several elements in common choose the same one."""
+    chosen = entries.groupBy("node", "n", "root").agg(F.min_by("token", F.xxhash64(F.lit(turn), "token")).alias("token"))
+    heads = chosen.groupBy("token").agg(F.array(*(
+        F.min(F.struct(F.xxhash64(F.lit(turn * CROWD_HEADS + i), "node").alias("h"), F.col("node").alias("b"),
+                       F.col("n").alias("n_b"), F.col("root").alias("root_b"))) for i in range(CROWD_HEADS))).alias("heads"))
+    return (chosen.join(heads, "token").select(F.col("node").alias("a"), F.col("n").alias("n_a"), "root", F.inline("heads"))
+            .where("root <> root_b").where(_near_sizes(percent)).select("a", "b").distinct())
+
+
 def near_copy_groups(docs: DataFrame, words: int = 4, percent: int = 85, k: int = 2,
                      common_share: float = COMMON_SHARE, rare_sets: int = RARE_SETS) -> DataFrame:
     """Group the texts of ``docs`` (``doc_id``, ``text``) that are linked by near-copies.
@@ -225,6 +240,11 @@ def near_copy_groups(docs: DataFrame, words: int = 4, percent: int = 85, k: int
         links = written(new if links is None else links.unionByName(new), "links")
         left = written(_with_roots(entries, links), "entries")
 
+    for turn in range(CROWD_ROUNDS):
+        met = _crowd_pairs(left.where(F.col("sets") > rare_sets), turn, percent)
+        links = written(links.unionByName(_verified(met, texts, sketches, words, percent)), "links")
+        left = written(_with_roots(entries, links), "entries")
+
     def keys(rows: DataFrame, name: str) -> DataFrame:
         alone = rows.where(F.col("sets") <= rare_sets).select("node", "n", "root", F.array("token").alias("key"))
         frequent = (rows.where(F.col("sets") > rare_sets).groupBy("node", "n", "root")
