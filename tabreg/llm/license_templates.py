@@ -18,6 +18,10 @@ TEMPLATES = {
         "Licensed under the GNU Lesser General Public License, version 2.1.",
         "This library is free software; you can redistribute it under the terms of the GNU Lesser General Public License.",
         "Released under the LGPL."],
+    "AGPL": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it under the terms of the GNU Affero General Public License.",
+        "Released under the AGPL."],
     "BSD": [
         "Released under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
@@ -44,10 +48,19 @@ TEMPLATES = {
         "No part of this publication may be reproduced without the prior written permission of the publisher."],
 }
 
+#: Patterns of the short identifiers that tags give for each family.
+IDENTIFIERS = {
+    "Apache-2.0": r"Apache-2\.0", "MIT": "MIT", "GPL": r"GPL-[\d.]+.*", "LGPL": r"LGPL-[\d.]+.*", "AGPL": r"AGPL-[\d.]+.*",
+    "BSD": r"BSD-\d-Clause", "MPL-2.0": r"MPL-2\.0", "CC-BY": r"CC-BY-[\d.]+", "CC-BY-SA": r"CC-BY-SA-[\d.]+",
+    "CC-BY-NC": r"CC-BY-NC-[\d.]+", "CC0": r"CC0-1\.0",
+}
+
 #: Notices of other licences, from which the unknown class is learned. ``{}`` is any name.
 OTHER_NOTICES = [
-    "Licensed under the {} License, version 2.0.", "Licensed under the {} Public License.", "Licensed under the {} Public Licence, version 3.",
+    "Licensed under the {} License, version 2.0.", "Licensed under the {} Public License.", "Licensed under the {} Public Licence.",
+    "Licensed under the {} Public Licence, version 3.",
     "Released under the {} License.", "Released under the {} licence.", "Distributed under the terms of the {} License.",
     "This font is licensed under the {} Open Font License, version 1.1.", "This data is made available under the {} Database License.",
     "Use of this material is subject to the terms of the {} licence agreement.", "This content is shared under the terms of its own license.",
+    "This is free and unencumbered software released into the public domain.",
 ]

@@ -7,12 +7,17 @@ probabilities are calibrated on varied templates it hasn't seen. A family is nam
 calibrated probability says so and one of its templates resembles the paragraph. A paragraph that
 resembles no template at all isn't a notice.
 
+Some licences differ from another in a single word, such as Affero or NonCommercial. A family is
+only named if its templates hold the same words of this kind as the paragraph. A tag that gives
+a licence's short identifier is taken at its word.
+
 A paragraph is a line, or several neighbouring lines over which a notice is wrapped.
 """
 
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -24,11 +29,15 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.license_templates import OTHER_NOTICES, TEMPLATES
+from tabreg.llm.license_templates import IDENTIFIERS, OTHER_NOTICES, TEMPLATES
 from tabreg.llm.texthash import BASE, LOWER, Texts, mix, range_hash, texts_of, words_of
 
 NONE, UNKNOWN = "none", "unknown"
+SURELY_NONE = 0.8  # below it, the templates decide whether a paragraph is a notice
 CLASSES = [NONE, UNKNOWN, *TEMPLATES]
+_DECIDING = re.compile(r"(?P<affero>affero|agpl)|(?P<lesser>lesser|lgpl|library general public)|(?P<nc>non-?commercial|(?<=-)nc\b)"
+                       r"|(?P<sa>share-?alike|(?<=-)sa\b)|(?P<nd>no-?deriv|(?<=-)nd\b)", re.IGNORECASE)
+_TAG = re.compile(r"SPDX-License-Identifier:\s*\(?([\w.+-]+)(?!.*\b(?:AND|OR|WITH)\b)", re.IGNORECASE)
 _BETWEEN = np.ones(256, bool)
 _BETWEEN[48:58] = _BETWEEN[65:91] = _BETWEEN[97:123] = _BETWEEN[128:] = False
 
@@ -218,13 +227,36 @@ def train(docs: DataFrame, sample_docs: int = 300, sample_lines: int = 3000, var
     return Classifier(grams, weights * scale, intercepts * scale)
 
 
+def _deciding(text: str) -> frozenset[str]:
+    return frozenset(m.lastgroup for m in _DECIDING.finditer(text))
+
+
+@lru_cache
+def _families_with(deciding: frozenset[str]) -> list[int]:
+    """Classes of the families with templates that hold just these deciding words."""
+    return [i for i, family in enumerate(CLASSES) if i > 1 and deciding in map(_deciding, TEMPLATES[family])]
+
+
+def _tagged_family(text: str) -> str | None:
+    """The family that a tag in the text names; unknown for another one or for several."""
+    if "spdx-license-identifier" not in text.lower():
+        return None
+    tag = _TAG.search(text)
+    return next((family for family, start in IDENTIFIERS.items() if tag and re.fullmatch(start, tag[1], re.IGNORECASE)), UNKNOWN)
+
+
 def _judged(likely: np.ndarray, text: str) -> tuple[str, float, float] | None:
     """Family, probability and likeness of a paragraph, if it is a notice."""
-    if likely[0] >= 0.5:
-        return None
     best = 2 + int(likely[2:].argmax())
+    if tagged := _tagged_family(text):
+        return tagged, float(likely[CLASSES.index(tagged)]), template_likeness(text, tagged)
+    if likely[0] >= SURELY_NONE:
+        return None
+    if possible := _families_with(_deciding(text)):
+        best = max(possible, key=likely.__getitem__)
+        likely = likely / (likely[:2].sum() + likely[possible].sum())
     likeness = template_likeness(text, CLASSES[best])
-    named = likely[best] >= 0.5 and likeness >= 0.5
+    named = bool(possible) and likely[best] >= 0.5 and likeness >= 0.5
     if not named and template_likeness(text, CLASSES[best], UNKNOWN) < 0.5:
         return None
     return CLASSES[best] if named else UNKNOWN, float(likely[best]), likeness
@@ -232,14 +264,16 @@ def _judged(likely: np.ndarray, text: str) -> tuple[str, float, float] | None:
 
 def _notices(classifier):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = classifier.value
+        model, tag = classifier.value, np.uint64(min(_word_pairs("SPDX License")))
         for batch in batches:
             docs, rows = batch.column("doc_id").to_pylist(), []
             for texts in texts_of(batch.column("text")):
                 found = paragraphs_of(texts)
                 likely = model.probabilities(found)
                 first = np.searchsorted(found.text, np.arange(len(texts.starts)))
-                places = [(i, i) for i in np.flatnonzero((likely[:, 0] < 0.5) & (found.size > 0)).tolist()]
+                is_place = (likely[:, 0] < SURELY_NONE) & (found.size > 0)
+                is_place[found.word_line[1:][found.pairs == tag]] = True
+                places = [(i, i) for i in np.flatnonzero(is_place).tolist()]
                 odds = [likely[i] for i, _ in places]
                 if wrapped := wrapped_paragraphs(found):
                     odds += [*model.probabilities(_lines([_text(texts, found, a, b) for a, b in wrapped]))]

@@ -53,3 +53,23 @@ modification, are permitted provided that the following conditions are met:""",
     found = license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(i, 2, f) for i, f in enumerate(notices)]
     assert all(notices[r.family].startswith(r.text) and "\n" in r.text for r in found)
+
+
+def test_licences_that_differ_in_a_word(spark):
+    notices = {
+        "This program is licensed under the GNU Affero General Public License v3.0.": "AGPL",
+        "Licensed under the GNU Lesser General Public License, version 3.": "LGPL",
+        "Licensed under the GNU General Public License, version 3.": "GPL",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "unknown",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "unknown",
+        "This page is licensed under CC BY-SA 4.0.": "CC-BY-SA",
+        "# SPDX-License-Identifier: MIT": "MIT",
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL",
+        "SPDX-License-Identifier: Zlib": "unknown",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "unknown",
+        "Licensed under the European Union Public Licence.": "unknown",
+        "This is free and unencumbered software released into the public domain.": "unknown"}
+    rng = random.Random(6)
+    rows = [*enumerate(notices)] + [(i, " ".join(f"w{rng.randrange(500)}ing" for _ in range(12))) for i in range(20, 80)]
+    found = license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.text: r.family for r in found} == notices
