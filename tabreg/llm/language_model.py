@@ -6,9 +6,10 @@ rarer word is replaced by its shape (such as capitals, then signs). A text's sco
 per token under the background model minus that under the target model; a text that resembles
 the target scores higher.
 
-Texts are read as pairs of word names (hashes), so no task needs the vocabulary, which grows
-with the corpus; joins tell which names are rare. Word pairs with a large share of all tokens
-have a bounded number and are looked up while the text is read, all others by a join.
+No task needs the vocabulary or the table of pairs, which grow with the corpus. Texts are read
+in chunks of a few megabytes. A chunk asks once for each different word or pair that it holds,
+in blocks by ranges of their hashes; each range is added up over all chunks, and the sums go
+back to the chunks that asked.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.llm.store import written
@@ -26,8 +28,9 @@ from tabreg.llm.texthash import BASE, Texts, mix, range_hash, texts_of, words_of
 
 WORD_COUNT = 5
 WORD_SHARE = 1e-4  # enough in a small corpus, where it is less than WORD_COUNT
-PAIR_SHARE = 1e-5
 PAIR_WEIGHT = 0.7
+CHUNK_BYTES = 4 << 20
+RANGE_TOKENS = 2_000_000
 _SHAPES = 1000
 _SHAPE_BITS = 10
 _EDGE = _SHAPES
@@ -48,105 +51,136 @@ def _shapes(texts: Texts, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return (mix(range_hash(runs.prefix(), before[start], before[end])) % np.uint64(_SHAPES)).astype(np.int64)
 
 
-def _pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's pairs of neighbouring words by name, its edges included, and the text of each
-    pair. The lowest bits of a name are the word's shape."""
+def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The names of all words with an edge before each text and after the last one, and the
+    number of words of each text, its edge included. A name's lowest bits are the word's shape."""
     start, end, at = words_of(texts)
     names = mix(range_hash(texts.prefix(), start, end)).view(np.int64) >> _SHAPE_BITS << _SHAPE_BITS
-    tokens = np.insert(names | _shapes(texts, start, end), at, _EDGE)
-    return tokens[:-1], tokens[1:], np.repeat(np.arange(len(at) - 1), np.diff(at) + 1)
+    return np.insert(names | _shapes(texts, start, end), at, _EDGE), np.diff(at) + 1
 
 
-def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One name for each pair."""
-    return mix(first.view(np.uint64) * np.uint64(BASE) + second.view(np.uint64)).view(np.int64)
+def _pack(x: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: first the lowest byte of each, then the next ones."""
+    return zstandard.compress(x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes(), 1)
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of a batch's pairs, over all its texts and over those of the target."""
-    for batch in batches:
-        is_target = batch.column("target").to_numpy(zero_copy_only=False)
-        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
-        for texts in texts_of(batch.column("text")):
-            first, second, owner = _pairs(texts)
-            parts.append((first, second, is_target[texts.first + owner]))
-        first, second, target = (np.concatenate(x) for x in zip(*parts))
-        pair, at, spot = np.unique(_joined(first, second), return_index=True, return_inverse=True)
-        every, wanted = np.bincount(spot, minlength=len(pair)), np.bincount(spot[target], minlength=len(pair))
-        columns = [pair, first[at], second[at], every, wanted]
-        for a in range(0, len(pair), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c[a:a + 100_000]) for c in columns],
-                                             names=["pair", "first", "second", "every", "wanted"])
-
-
-def _vocabulary(counts: DataFrame) -> DataFrame:
-    """(``word``, ``token``, ``every``, ``wanted``): what each word counts as, a rare one as its
-    shape, and how often that token occurs. Each word is the first of a pair once each time."""
-    sums = [F.sum(c).alias(c) for c in ("every", "wanted")]
-    words = written(counts.groupBy(F.col("first").alias("word")).agg(*sums), "words")
-    total = words.where(F.col("word") != _EDGE).agg(F.sum("every")).first()[0] or 0
-    is_rare = (F.col("every") < min(WORD_COUNT, WORD_SHARE * total)) & (F.col("word") != _EDGE)
-    shape = F.col("word").bitwiseAND(F.lit((1 << _SHAPE_BITS) - 1))
-    shapes = words.where(is_rare).groupBy(shape.alias("token")).agg(*sums)
-    rare = words.where(is_rare).select("word", shape.alias("token")).join(F.broadcast(shapes), "token")
-    return written(words.where(~is_rare).withColumn("token", F.col("word")).unionByName(rare), "vocabulary")
-
-
-def _losses(counts: DataFrame) -> DataFrame:
-    """(``pair``, ``every``, ``background``, ``target``): the loss of a pair's second token after
-    the first. A part of the likelihood comes from the second token alone."""
-    vocabulary = _vocabulary(counts)
-    total = (vocabulary.select("token", "every", "wanted").distinct()
-             .agg(F.sum("every").alias("every"), F.sum("wanted").alias("wanted"), F.count(F.lit(1)).alias("tokens")).first())
-
-    def side(name: str) -> DataFrame:
-        return vocabulary.select(F.col("word").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("token", "every", "wanted")))
-
-    pairs = written(counts.join(side("first"), "first").join(side("second"), "second").drop("first", "second"), "tokens")
-    # Pairs that hold a shape stand for several pairs of words.
-    tokens, has_shape = ["token_first", "token_second"], F.col("token_first").between(0, _SHAPES - 1) | F.col("token_second").between(0, _SHAPES - 1)
-    shaped = pairs.where(has_shape)
-    sums = shaped.groupBy(*tokens).agg(F.sum("every").alias("every_pair"), F.sum("wanted").alias("wanted_pair"))
-    plain = pairs.where(~has_shape).withColumn("every_pair", F.col("every")).withColumn("wanted_pair", F.col("wanted"))
-
-    def loss(c: str) -> Column:
-        alone = (F.col(f"{c}_second") + 1) / F.lit((total[c] or 0) + total.tokens + 1)
-        after = F.coalesce(F.try_divide(F.col(f"{c}_pair"), F.col(f"{c}_first")), F.lit(0.0))
-        return -F.log(PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone)
-
-    return (plain.unionByName(shaped.join(sums, tokens))
-            .select("pair", "every", loss("every").alias("background"), loss("wanted").alias("target")))
-
-
-def _read_losses(frequent):
-    """Per text the losses of its frequent pairs, and its other pairs with their counts."""
+def _unpack(x: bytes, kind: type = np.int64) -> np.ndarray:
+    data = np.frombuffer(zstandard.decompress(x), np.uint8)
+    return np.ascontiguousarray(data.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
 
+def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of texts as their different words and each token's place among these."""
+    chunk = TaskContext.get().partitionId() << 40
+    for batch in batches:
+        for texts in texts_of(batch.column("text"), CHUNK_BYTES):
+            tokens, sizes = _tokens(texts)
+            words, codes = np.unique(tokens, return_inverse=True)
+            ids, target = (batch.column(c).slice(texts.first, len(sizes)) for c in ("doc_id", "target"))
+            row = [chunk, ids.to_pylist(), target.to_pylist(), sizes, _pack(words), _pack(codes.astype(np.int32))]
+            yield pa.RecordBatch.from_pylist([dict(zip(_CHUNK.names, row))], _CHUNK)
+            chunk += 1
+
+
+_CHUNK = pa.schema([("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("target", pa.list_(pa.bool_())),
+                    ("sizes", pa.list_(pa.int64())), ("words", pa.binary()), ("codes", pa.binary())])
+_CHUNK_SQL = "chunk long, doc_ids array<long>, target array<boolean>, sizes array<long>, words binary, codes binary"
+_ASKED = pa.schema([("range", pa.int64()), ("chunk", pa.int64()), *((c, pa.binary()) for c in ("names", "every", "wanted"))])
+_ASKED_SQL = "range long, chunk long, names binary, every binary, wanted binary"
+_SUMS = pa.schema([("range", pa.int64()), ("chunk", pa.int64()), ("every", pa.binary()), ("wanted", pa.binary()),
+                   ("kept", pa.int64()), ("rare_every", pa.list_(pa.int64())), ("rare_wanted", pa.list_(pa.int64()))])
+_SUMS_SQL = "range long, chunk long, every binary, wanted binary, kept long, rare_every array<long>, rare_wanted array<long>"
+
+
+def _questions(chunk: int, names: np.ndarray, spot: np.ndarray, is_target: np.ndarray, ranges: int) -> pa.Table:
+    """A chunk's counts of each of its sorted ``names``, in blocks by ranges of the names."""
+    counts = [np.bincount(x, minlength=len(names)) for x in (spot, spot[is_target])]
+    cuts = np.array([-2**63 + i * 2**64 // ranges for i in range(1, ranges)], np.int64)
+    bounds = [0, *np.searchsorted(names, cuts), len(names)]
+    rows = [dict(zip(_ASKED.names, (i, chunk, _pack(np.diff(names[a:b], prepend=0)), *(_pack(c[a:b]) for c in counts))))
+            for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
+    return pa.Table.from_pylist(rows, _ASKED)
+
+
+def _ask_for_words(ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, background, target = frequent.value
-        row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for texts in texts_of(batch.column("text")):
-                size = len(texts.starts)
-                *pairs, owner = _pairs(texts)
-                pairs = _joined(*pairs)
-                spot = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
-                hit = known[spot] == pairs if len(known) else np.zeros(len(pairs), bool)
-                sums = [np.bincount(owner[hit], x[spot[hit]], size).astype(float) for x in (background, target)]
-                owner_left, left = owner[~hit], pairs[~hit]
-                order = np.lexsort((left, owner_left))
-                owner_left, left = owner_left[order], left[order]
-                new = np.ones(len(left), bool)
-                new[1:] = (left[1:] != left[:-1]) | (owner_left[1:] != owner_left[:-1])
-                first = np.flatnonzero(new)
-                bounds = pa.array(np.searchsorted(owner_left[first], np.arange(size + 1)), pa.int32())
-                times = np.diff(np.append(first, len(left)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row + np.arange(size)), batch.column("doc_id").slice(texts.first, size),
-                     pa.array(np.bincount(owner, minlength=size)), *map(pa.array, sums),
-                     pa.ListArray.from_arrays(bounds, pa.array(left[first])),
-                     pa.ListArray.from_arrays(bounds, pa.array(times, pa.int32()))],
-                    names=["row", "doc_id", "n_tokens", "background", "target", "pairs", "times"])
-                row += size
+            for row in batch.to_pylist():
+                is_target = np.repeat(np.array(row["target"], bool), row["sizes"])
+                # The last edge starts no pair.
+                asked = _questions(row["chunk"], _unpack(row["words"]), _unpack(row["codes"], np.int32)[:-1], is_target, ranges)
+                yield from asked.to_batches()
+
+    return run
+
+
+def _add_up(least: float):
+    """Sums over all chunks for one range of names, for each chunk in the order it asked. The first
+    row also tells how many names occur ``least`` times, and the sums of rarer ones by shape."""
+
+    def run(asked: pa.Table) -> pa.Table:
+        names = [np.cumsum(_unpack(x)) for x in asked.column("names").to_pylist()]
+        each, spot = np.unique(np.concatenate(names), return_inverse=True)
+        sums = []
+        for c in ("every", "wanted"):
+            sums.append(np.zeros(len(each), np.int64))
+            np.add.at(sums[-1], spot, np.concatenate([_unpack(x) for x in asked.column(c).to_pylist()]))
+        is_rare = (sums[0] < least) & (each != _EDGE)
+        rare = [np.zeros(_SHAPES, np.int64) for _ in sums]
+        for total, s in zip(rare, sums):
+            np.add.at(total, each[is_rare] & ((1 << _SHAPE_BITS) - 1), s[is_rare])
+        ends = np.cumsum([len(x) for x in names])
+        more = [(int((~is_rare).sum()), *rare)] + [(0, None, None)] * (len(names) - 1)
+        rows = [(r, chunk, *(_pack(s[spot[end - len(x):end]]) for s in sums), *m) for r, chunk, x, end, m in zip(
+            asked.column("range").to_pylist(), asked.column("chunk").to_pylist(), names, ends, more)]
+        return pa.Table.from_pylist([dict(zip(_SUMS.names, row)) for row in rows], _SUMS)
+
+    return run
+
+
+def _answers(sums: pa.Table) -> np.ndarray:
+    """Two rows, over all texts and over the target, with an entry for each name that a chunk asked for."""
+    rows = sorted(sums.select(["range", "every", "wanted"]).to_pylist(), key=lambda r: r["range"])
+    return np.stack([np.concatenate([_unpack(r[c]) for r in rows]) for c in ("every", "wanted")])
+
+
+def _pairs(row: dict, words: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's tokens, rare words as their shapes, its different pairs, and the place of each pair among these."""
+    names = _unpack(row["words"])
+    is_rare = (words[0] < least) & (names != _EDGE)
+    tokens = np.where(is_rare, names & ((1 << _SHAPE_BITS) - 1), names)[_unpack(row["codes"], np.int32)]
+    pairs = mix(mix(tokens[:-1].view(np.uint64)) * np.uint64(BASE) + tokens[1:].view(np.uint64)).view(np.int64)
+    return tokens, *np.unique(pairs, return_inverse=True)
+
+
+def _ask_for_pairs(least: float, ranges: int):
+    def run(chunks: pa.Table, sums: pa.Table) -> pa.Table:
+        row = chunks.to_pylist()[0]
+        _, pairs, spot = _pairs(row, _answers(sums), least)
+        return _questions(row["chunk"], pairs, spot, np.repeat(np.array(row["target"], bool), row["sizes"]), ranges)
+
+    return run
+
+
+def _losses(least: float, shapes: np.ndarray, sizes: tuple[int, int]):
+    """Each text's mean losses. A part of the likelihood comes from a pair's second token alone."""
+
+    def run(chunks: pa.Table, sums: pa.Table) -> pa.Table:
+        row = chunks.to_pylist()[0]
+        is_pair = sums.column("of_pairs").to_numpy()
+        words, pair_sums = _answers(sums.filter(pa.array(~is_pair))), _answers(sums.filter(pa.array(is_pair)))
+        tokens, _, spot = _pairs(row, words, least)
+        is_shape = (tokens >= 0) & (tokens < _SHAPES)
+        codes, n = _unpack(row["codes"], np.int32), np.array(row["sizes"])
+        owner, out = np.repeat(np.arange(len(n)), n), []
+        for word, pair, shape, size in zip(words, pair_sums, shapes, sizes):
+            count = word[codes]
+            count[is_shape] = shape[tokens[is_shape]]
+            after = pair[spot] / np.maximum(count[:-1], 1)
+            loss = -np.log(PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * (count[1:] + 1) / size)
+            out.append(np.bincount(owner, loss, len(n)) / n)
+        return pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(n), *map(pa.array, out)],
+                        names=["doc_id", "n_tokens", "background_loss", "target_loss"])
 
     return run
 
@@ -160,27 +194,30 @@ def score_by_language_models(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     null or empty text is an end alone. Repeated rows and rows without an id are scored each for
     itself; a null id is never wanted. If no text is wanted, all tokens are equally likely under
     the target model. Other columns are ignored. No rows give no rows."""
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     marks = wanted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
-    marked = docs.join(marks, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    counts = written(marked.mapInArrow(_pair_counts, "pair long, first long, second long, every long, wanted long")
-                     .groupBy("pair", "first", "second").agg(F.sum("every").alias("every"), F.sum("wanted").alias("wanted")), "pairs")
-    losses = written(_losses(counts), "losses")
-    least = PAIR_SHARE * (counts.agg(F.sum("every")).first()[0] or 0)
-    is_frequent = F.col("every") >= least
-    top = sorted((r.pair, r.background, r.target) for r in losses.where(is_frequent).toLocalIterator())
-    columns = [np.array(x, t) for x, t in zip(zip(*top) if top else ([], [], []), (np.int64, float, float))]
-    read = written(docs.mapInArrow(_read_losses(spark.sparkContext.broadcast(columns)),
-                                   "row long, doc_id long, n_tokens long, background double, target double, "
-                                   "pairs array<long>, times array<int>"), "read")
-    rest = (read.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("p")).select("row", "p.pairs", "p.times")
-            .join(losses.where(~is_frequent), F.col("pairs") == F.col("pair"))
-            .groupBy("row").agg(*(F.sum(F.col("times") * F.col(c)).alias(f"more_{c}") for c in ("background", "target"))))
-
-    def per_token(c: str) -> Column:
-        return (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0))) / F.col("n_tokens")
-
-    return (read.drop("pairs", "times").join(rest, "row", "left")
-            .select("doc_id", "n_tokens", per_token("background").alias("background_loss"), per_token("target").alias("target_loss"))
+    marked = docs.join(marks, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
+    chunks = written(marked.mapInArrow(_read_chunks, _CHUNK_SQL), "chunks")
+
+    text = F.explode(F.arrays_zip("sizes", "target")).alias("t")
+    size = chunks.select(text).agg(F.count(F.lit(1)).alias("texts"), F.sum("t.sizes").alias("every"),
+                                   F.sum(F.when(F.col("t.target"), F.col("t.sizes"))).alias("wanted")).first()
+    every = size.every or 0
+    least, ranges = min(WORD_COUNT, WORD_SHARE * (every - size.texts)), 1 + every // RANGE_TOKENS
+    words = written(chunks.mapInArrow(_ask_for_words(ranges), _ASKED_SQL)
+                    .groupBy("range").applyInArrow(_add_up(least), _SUMS_SQL), "words")
+    shapes = np.zeros((2, _SHAPES), np.int64)
+    rare = words.select(F.posexplode(F.arrays_zip("rare_every", "rare_wanted")).alias("shape", "n"))
+    for r in rare.groupBy("shape").agg(F.sum("n.rare_every"), F.sum("n.rare_wanted")).collect():
+        shapes[:, r[0]] = r[1:]
+    kinds = (words.agg(F.sum("kept")).first()[0] or 0) + int((shapes[0] > 0).sum())
+
+    by_chunk = chunks.groupBy("chunk")
+    pairs = written(by_chunk.cogroup(words.groupBy("chunk")).applyInArrow(_ask_for_pairs(least, ranges), _ASKED_SQL)
+                    .groupBy("range").applyInArrow(_add_up(0), _SUMS_SQL), "pairs")
+    sums = [df.select("range", "chunk", "every", "wanted", F.lit(is_pair).alias("of_pairs"))
+            for df, is_pair in ((words, False), (pairs, True))]
+    sizes = tuple(n + kinds + 1 for n in (every, size.wanted or 0))
+    return (by_chunk.cogroup(sums[0].unionByName(sums[1]).groupBy("chunk"))
+            .applyInArrow(_losses(least, shapes, sizes), "doc_id long, n_tokens long, background_loss double, target_loss double")
             .withColumn("score", F.col("background_loss") - F.col("target_loss")))

@@ -34,8 +34,8 @@ def test_equals_a_plain_count(spark, monkeypatch):
     wanted = set(range(0, 150, 3))
     background, target = plain_losses(texts, wanted)
     ids = spark.createDataFrame([(i,) for i in wanted] * 2 + [(None,)], "doc_id long")
-    for share in (1e-5, 5e-3):  # with all pairs frequent, and with most of them joined
-        monkeypatch.setattr(language_model, "PAIR_SHARE", share)
+    for tokens in (10**6, 300):  # counted in one range of hashes, and in many
+        monkeypatch.setattr(language_model, "RANGE_TOKENS", tokens)
         found = {r.doc_id: r for r in score_by_language_models(docs, ids).collect()}
         assert len(found) == 150
         for (i, t), b, w in zip(texts, background, target):
