@@ -76,15 +76,15 @@ def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in texts_of(batch.column("text"), CHUNK_BYTES):
             tokens, sizes = _tokens(texts)
             words, codes = np.unique(tokens, return_inverse=True)
-            ids, target = (batch.column(c).slice(texts.first, len(sizes)) for c in ("doc_id", "target"))
-            row = [chunk, ids.to_pylist(), target.to_pylist(), sizes, _pack(words), _pack(codes.astype(np.int32))]
+            ids = batch.column("doc_id").slice(texts.first, len(sizes))
+            row = [chunk, ids.to_pylist(), sizes, _pack(words), _pack(codes.astype(np.int32))]
             yield pa.RecordBatch.from_pylist([dict(zip(_CHUNK.names, row))], _CHUNK)
             chunk += 1
 
 
-_CHUNK = pa.schema([("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("target", pa.list_(pa.bool_())),
-                    ("sizes", pa.list_(pa.int64())), ("words", pa.binary()), ("codes", pa.binary())])
-_CHUNK_SQL = "chunk long, doc_ids array<long>, target array<boolean>, sizes array<long>, words binary, codes binary"
+_CHUNK = pa.schema([("chunk", pa.int64()), *((c, pa.list_(pa.int64())) for c in ("doc_ids", "sizes")),
+                    *((c, pa.binary()) for c in ("words", "codes"))])
+_CHUNK_SQL = "chunk long, doc_ids array<long>, sizes array<long>, words binary, codes binary"
 _ASKED = pa.schema([("range", pa.int64()), ("chunk", pa.int64()), *((c, pa.binary()) for c in ("names", "every", "wanted"))])
 _ASKED_SQL = "range long, chunk long, names binary, every binary, wanted binary"
 _SUMS = pa.schema([("range", pa.int64()), ("chunk", pa.int64()), ("every", pa.binary()), ("wanted", pa.binary()),
@@ -92,6 +92,13 @@ _SUMS = pa.schema([("range", pa.int64()), ("chunk", pa.int64()), ("every", pa.bi
 _SUMS_SQL = "range long, chunk long, every binary, wanted binary, kept long, rare_every array<long>, rare_wanted array<long>"
 
 
+def _in_target(row: dict) -> np.ndarray:
+    """Whether each pair of a chunk lies in a text of the target."""
+    wanted = np.zeros(len(row["sizes"]), bool)
+    wanted[row["places"] or []] = True
+    return np.repeat(wanted, row["sizes"])
+
+
 def _questions(chunk: int, names: np.ndarray, spot: np.ndarray, is_target: np.ndarray, ranges: int) -> pa.Table:
     """A chunk's counts of each of its sorted ``names``, in blocks by ranges of the names."""
     counts = [np.bincount(x, minlength=len(names)) for x in (spot, spot[is_target])]
@@ -106,10 +113,9 @@ def _ask_for_words(ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                is_target = np.repeat(np.array(row["target"], bool), row["sizes"])
                 # The last edge starts no pair.
-                asked = _questions(row["chunk"], _unpack(row["words"]), _unpack(row["codes"], np.int32)[:-1], is_target, ranges)
-                yield from asked.to_batches()
+                spot = _unpack(row["codes"], np.int32)[:-1]
+                yield from _questions(row["chunk"], _unpack(row["words"]), spot, _in_target(row), ranges).to_batches()
 
     return run
 
@@ -157,7 +163,7 @@ def _ask_for_pairs(least: float, ranges: int):
     def run(chunks: pa.Table, sums: pa.Table) -> pa.Table:
         row = chunks.to_pylist()[0]
         _, pairs, spot = _pairs(row, _answers(sums), least)
-        return _questions(row["chunk"], pairs, spot, np.repeat(np.array(row["target"], bool), row["sizes"]), ranges)
+        return _questions(row["chunk"], pairs, spot, _in_target(row), ranges)
 
     return run
 
@@ -195,13 +201,16 @@ def score_by_language_models(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     itself; a null id is never wanted. If no text is wanted, all tokens are equally likely under
     the target model. Other columns are ignored. No rows give no rows."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marks = wanted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
-    marked = docs.join(marks, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
-    chunks = written(marked.mapInArrow(_read_chunks, _CHUNK_SQL), "chunks")
+    chunks = written(docs.mapInArrow(_read_chunks, _CHUNK_SQL), "chunks")
+    # Ids alone are joined, so that no text moves to be marked.
+    text = F.posexplode(F.arrays_zip("doc_ids", "sizes")).alias("place", "t")
+    texts = chunks.select("chunk", text).select("chunk", "place", F.col("t.doc_ids").alias("doc_id"), F.col("t.sizes").alias("tokens"))
+    marks = written(texts.join(wanted.select(F.col("doc_id").cast("long")).distinct(), "doc_id").groupBy("chunk")
+                    .agg(F.collect_list("place").alias("places"), F.sum("tokens").alias("tokens")), "marks")
+    size = texts.agg(F.count(F.lit(1)).alias("texts"), F.sum("tokens").alias("every")).first()
+    in_target = marks.agg(F.sum("tokens")).first()[0] or 0
+    chunks = chunks.join(marks.drop("tokens"), "chunk", "left")
 
-    text = F.explode(F.arrays_zip("sizes", "target")).alias("t")
-    size = chunks.select(text).agg(F.count(F.lit(1)).alias("texts"), F.sum("t.sizes").alias("every"),
-                                   F.sum(F.when(F.col("t.target"), F.col("t.sizes"))).alias("wanted")).first()
     every = size.every or 0
     least, ranges = min(WORD_COUNT, WORD_SHARE * (every - size.texts)), 1 + every // RANGE_TOKENS
     words = written(chunks.mapInArrow(_ask_for_words(ranges), _ASKED_SQL)
@@ -217,7 +226,7 @@ def score_by_language_models(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     .groupBy("range").applyInArrow(_add_up(0), _SUMS_SQL), "pairs")
     sums = [df.select("range", "chunk", "every", "wanted", F.lit(is_pair).alias("of_pairs"))
             for df, is_pair in ((words, False), (pairs, True))]
-    sizes = tuple(n + kinds + 1 for n in (every, size.wanted or 0))
+    sizes = tuple(n + kinds + 1 for n in (every, in_target))
     return (by_chunk.cogroup(sums[0].unionByName(sums[1]).groupBy("chunk"))
             .applyInArrow(_losses(least, shapes, sizes), "doc_id long, n_tokens long, background_loss double, target_loss double")
             .withColumn("score", F.col("background_loss") - F.col("target_loss")))
