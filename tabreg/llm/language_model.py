@@ -75,9 +75,10 @@ def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in texts_of(batch.column("text"), CHUNK_BYTES):
             tokens, sizes = _tokens(texts)
-            words, codes = np.unique(tokens, return_inverse=True)
+            words, codes, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+            often = np.argsort(-counts, kind="stable")  # frequent words get small codes, which take few bytes
             ids = batch.column("doc_id").slice(texts.first, len(sizes))
-            row = [chunk, ids.to_pylist(), sizes, _pack(words), _pack(codes.astype(np.int32))]
+            row = [chunk, ids.to_pylist(), sizes, _pack(np.diff(words[often], prepend=0)), _pack(np.argsort(often)[codes].astype(np.int32))]
             yield pa.RecordBatch.from_pylist([dict(zip(_CHUNK.names, row))], _CHUNK)
             chunk += 1
 
@@ -92,6 +93,13 @@ _SUMS = pa.schema([("range", pa.int64()), ("chunk", pa.int64()), ("every", pa.bi
 _SUMS_SQL = "range long, chunk long, every binary, wanted binary, kept long, rare_every array<long>, rare_wanted array<long>"
 
 
+def _words(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """A chunk's different words, sorted, and each token's place among them."""
+    words = np.cumsum(_unpack(row["words"]))
+    order = np.argsort(words)
+    return words[order], np.argsort(order)[_unpack(row["codes"], np.int32)]
+
+
 def _in_target(row: dict) -> np.ndarray:
     """Whether each pair of a chunk lies in a text of the target."""
     wanted = np.zeros(len(row["sizes"]), bool)
@@ -113,9 +121,9 @@ def _ask_for_words(ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
+                words, codes = _words(row)
                 # The last edge starts no pair.
-                spot = _unpack(row["codes"], np.int32)[:-1]
-                yield from _questions(row["chunk"], _unpack(row["words"]), spot, _in_target(row), ranges).to_batches()
+                yield from _questions(row["chunk"], words, codes[:-1], _in_target(row), ranges).to_batches()
 
     return run
 
@@ -150,11 +158,11 @@ def _answers(sums: pa.Table) -> np.ndarray:
     return np.stack([np.concatenate([_unpack(r[c]) for r in rows]) for c in ("every", "wanted")])
 
 
-def _pairs(row: dict, words: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A chunk's tokens, rare words as their shapes, its different pairs, and the place of each pair among these."""
-    names = _unpack(row["words"])
-    is_rare = (words[0] < least) & (names != _EDGE)
-    tokens = np.where(is_rare, names & ((1 << _SHAPE_BITS) - 1), names)[_unpack(row["codes"], np.int32)]
+def _pairs(names: np.ndarray, codes: np.ndarray, every: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's tokens, rare words as their shapes, its different pairs, and the place of each pair
+    among these. ``every``: how often each of ``names`` occurs."""
+    is_rare = (every < least) & (names != _EDGE)
+    tokens = np.where(is_rare, names & ((1 << _SHAPE_BITS) - 1), names)[codes]
     pairs = mix(mix(tokens[:-1].view(np.uint64)) * np.uint64(BASE) + tokens[1:].view(np.uint64)).view(np.int64)
     return tokens, *np.unique(pairs, return_inverse=True)
 
@@ -162,7 +170,7 @@ def _pairs(row: dict, words: np.ndarray, least: float) -> tuple[np.ndarray, np.n
 def _ask_for_pairs(least: float, ranges: int):
     def run(chunks: pa.Table, sums: pa.Table) -> pa.Table:
         row = chunks.to_pylist()[0]
-        _, pairs, spot = _pairs(row, _answers(sums), least)
+        _, pairs, spot = _pairs(*_words(row), _answers(sums)[0], least)
         return _questions(row["chunk"], pairs, spot, _in_target(row), ranges)
 
     return run
@@ -175,9 +183,10 @@ def _losses(least: float, shapes: np.ndarray, sizes: tuple[int, int]):
         row = chunks.to_pylist()[0]
         is_pair = sums.column("of_pairs").to_numpy()
         words, pair_sums = _answers(sums.filter(pa.array(~is_pair))), _answers(sums.filter(pa.array(is_pair)))
-        tokens, _, spot = _pairs(row, words, least)
+        names, codes = _words(row)
+        tokens, _, spot = _pairs(names, codes, words[0], least)
         is_shape = (tokens >= 0) & (tokens < _SHAPES)
-        codes, n = _unpack(row["codes"], np.int32), np.array(row["sizes"])
+        n = np.array(row["sizes"])
         owner, out = np.repeat(np.arange(len(n)), n), []
         for word, pair, shape, size in zip(words, pair_sums, shapes, sizes):
             count = word[codes]
