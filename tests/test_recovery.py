@@ -105,3 +105,13 @@ def test_training_sets_without_usable_rows_count_zero(spark, many_files, tmp_pat
             f"{tmp_path}/{table}.parquet")
     sizes = {r.set_name: r.rows for r in claims_tables.claims_prepare_training_set(spark, str(tmp_path)).collect()}
     assert sizes["train"] == sizes["validation"] == 0 and sizes["all"] == sizes["dropped"] > 0
+
+
+def test_design_table_is_dealt_out_evenly(spark, many_files, monkeypatch):
+    monkeypatch.setattr(M, "PART_ROWS", 10)
+    lab, sco, roles = claims_models.load(spark, many_files)
+    p = claims_models.prepare_tables(lab.coalesce(1).union(lab.limit(0)), sco, roles)
+    sizes = [r["count"] for r in p.design.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 3 * M.PART_ROWS and sum(sizes) == p.design.count()
+    assert M.fits_at_once(p.design, 8) < 8
+    p.release()
