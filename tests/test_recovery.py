@@ -115,3 +115,15 @@ def test_design_table_is_dealt_out_evenly(spark, many_files, monkeypatch):
     assert max(sizes) <= 3 * M.PART_ROWS and sum(sizes) == p.design.count()
     assert M.fits_at_once(p.design, 8) < 8
     p.release()
+
+
+def test_linear_folds_equal_fits_on_all_rows(spark, many_files):
+    p = claims_models.prepare(spark, many_files)
+    points = [M.GridPoint(k, "linear", {**M.LINEAR_DEFAULTS, "reg_param": reg, "elastic_net_param": share})
+              for k, (reg, share) in enumerate([(0.001, 0.001), (0.1, 0.5), (50.0, 1.0)])]
+    for r in M.cross_validation_folds(spark, p.design, points, 10, p.encoding).collect():
+        held = F.col("fold") == r.fold
+        model = M.fit_point(points[r.grid_id], p.design.where(~held), p.encoding)
+        direct = model.transform(p.design.where(held)).agg(F.count("*"), F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2))).first()
+        assert r.heldout_rows == direct[0] and r.rmse == pytest.approx(direct[1], rel=1e-5)
+    p.release()
