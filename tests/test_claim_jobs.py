@@ -79,6 +79,23 @@ def test_files_with_text_in_a_numeric_column_are_refused(spark, claims, tmp_path
         claims_workflows.train_and_score_files(spark, f"{tmp_path}/claims_labeled", f"{tmp_path}/claims_scoring", f"{tmp_path}/out")
 
 
+def test_files_are_parsed_once(spark, claims, tmp_path, monkeypatch):
+    class Begun(Exception):
+        """Holds the tables that the fits would go over."""
+
+    def stop(*tables):
+        raise Begun(*tables)
+
+    for table in ("claims_labeled", "claims_scoring"):
+        csv.write_csv(spark.read.parquet(f"{claims}/{table}.parquet"), f"{tmp_path}/{table}")
+    monkeypatch.setattr(claims_workflows.jobs, "prepare_tables", stop)
+    with pytest.raises(Begun) as begun:
+        claims_workflows.train_and_score_files(spark, f"{tmp_path}/claims_labeled", f"{tmp_path}/claims_scoring", f"{tmp_path}/out")
+    for table, name in zip(begun.value.args, ("claims_labeled", "claims_scoring")):
+        assert all(f.endswith(".parquet") for f in table.inputFiles())
+        assert table.exceptAll(spark.read.parquet(f"{claims}/{name}.parquet")).isEmpty() and table.count() == spark.read.parquet(f"{claims}/{name}.parquet").count()
+
+
 def test_files_keep_text_that_looks_like_numbers(spark, tmp_path):
     rows = [(1, "007", " 1", 3, None), (2, "true", None, 4, None)]
     csv.write_csv(spark.createDataFrame(rows, "id int, cat1 string, cat2 string, cont1 int, cont2 string"), f"{tmp_path}/t")
