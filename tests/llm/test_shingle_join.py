@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 
+from tabreg.llm import shingle_join
 from tabreg.llm.shingle_join import _may_be_similar, _sketch, near_copy_groups, without_near_copies
 
 
@@ -54,11 +55,30 @@ def test_same_as_brute_force(spark):
     ids = rng.sample(range(10**6), len(rows))
     rows = list(zip(ids, rows))
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
-    for settings in ({}, {"rare_sets": 2, "common_share": 0.2}, {"k": 1}):
+    for settings in ({}, {"rare_sets": 2, "common_share": 0.2}, {"k": 1},
+                     {"rare_sets": 2, "crowd_sets": 3, "common_share": 0.2}, {"rare_sets": 2, "crowd_sets": 2, "k": 1}):
         found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copy_groups(df, **settings).collect()}
         assert found == brute(rows), settings
 
 
+def test_edits_of_one_text_are_not_all_compared_with_each_other(spark, monkeypatch):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    rows = [(i, " ".join(edited(rng, base, rng.choice([1, 2, 3, 4, 5, 6])))) for i in range(400)] + [(400, " ".join(base))]
+    compared = []
+
+    def counted(df, name):
+        df = written(df, name)
+        compared.append(df.count() if name in ("pairs", "likely") else 0)
+        return df
+
+    written = shingle_join.written
+    monkeypatch.setattr(shingle_join, "written", counted)
+    found = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute(rows)
+    assert sum(compared) < 8 * len(rows)
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(None, "a b c d e", 1), (4, "a b c d e", 2), (4, "q r s t u v", 3), (4, "q r s t u v", 3),
                                 (9, None, None)], "doc_id long, text string, node int")
