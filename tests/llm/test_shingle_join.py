@@ -1,10 +1,12 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from tabreg.llm import shingle_join
-from tabreg.llm.shingle_join import _may_be_similar, _sketch, near_copy_groups, without_near_copies
+from tabreg.llm.shingle_join import _common_in_batch, _may_be_similar, _sketch, near_copy_groups, without_near_copies
 
 
 def brute(rows, words=4, percent=85):
@@ -113,3 +115,15 @@ def test_sketches_rule_out_no_similar_sets():
                 assert likely or 100 * both < 85 * (len(x) + len(y) - both)
                 ruled_out += not likely
     assert ruled_out > 100
+
+
+def test_common_shingles_are_counted_in_little_memory():
+    rng = np.random.default_rng(2)
+    texts = [" ".join(map(str, rng.integers(0, 1000, 4000))) for _ in range(1500)]
+    texts = pa.RecordBatch.from_arrays([pa.array(texts + texts[:2])], names=["text"])
+    tracemalloc.start()
+    found = list(_common_in_batch(4, 0.001)([texts]))[0]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.num_rows >= 7900 and set(found.column("n").to_pylist()) <= {2, 3}
+    assert peak < 3 * 8 * 4000 * 1502
